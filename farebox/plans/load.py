@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from farebox.functions import LOOKBACK, PROCESS_NAME, SENTINEL_MICROS, date_key, micros_literal
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, seed_unknown_city, zip_universe, zipcode_rows
 from farebox.operators.facts import fact_rows, merge_rides
+from farebox.operators.layout import fact_layout, maintain_tables
 from farebox.operators.reports import table_counts_row
 from farebox.operators.trips import (
     Watermark,
@@ -122,7 +123,7 @@ def run_incremental_load(
         return _report(wh, mark, process)
     touched = profile.touched_dates
     merged = merge_rides(wh.fact_partitions(touched), fact_rows(slice_rows, loaded_at)).drop("action")
-    wh.replace_partitions(merged, touched)
+    wh.replace_partitions(fact_layout(merged), touched)
     if stop_after == "fact_taxi_rides":
         return _report(wh, mark, process)
 
@@ -132,8 +133,6 @@ def run_incremental_load(
         high = micros_literal(source_high_water(trips).select(F.unix_micros("max_event_ts")).first()[0])
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), high, loaded_at, process))
     if maintain:
-        from farebox.operators.layout import maintain_tables
-
         maintain_tables(wh, ["dim_date", "dim_zipcode", "fact_taxi_rides", "dim_city"])
     return _report(wh, mark, process)
 

@@ -121,30 +121,22 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return {r[0] for r in rows}
 
-    def replace_partitions(
-        self, content: DataFrame, keys: Iterable[int | None], table: str = FACT, files_per_partition: int = 4
-    ) -> None:
+    def replace_partitions(self, content: DataFrame, keys: Iterable[int | None], table: str = FACT) -> None:
         """Replace the listed partitions of the ride fact with ``content``.
 
         ``content`` holds the complete new rows of exactly those partitions
-        (it may read them). It is written once, partitioned, to a new folder;
-        then each partition is swapped (or added) in the catalog. Partitions
-        not listed are not touched and not read.
-
-        Rows are spread over ``files_per_partition`` files per date by a hash
-        of the ride key, so one busy day is written by several tasks.
+        (it may read them), already laid out as its files should be (see
+        ``farebox.operators.layout.fact_layout``). It is written once,
+        partitioned, to a new folder; then each partition is swapped (or
+        added) in the catalog. Partitions not listed are not touched and not
+        read.
         """
         keys = list(keys)
         if not keys:
             return
         folder = self._new_folder(table)
-        (
-            content.select(*TABLES[table].fieldNames())
-            .repartition(FACT_PARTITION, F.pmod(F.xxhash64("ride_key"), F.lit(files_per_partition)))
-            .write.mode("errorifexists")
-            .partitionBy(FACT_PARTITION)
-            .parquet(folder)
-        )
+        rows = content.select(*TABLES[table].fieldNames())
+        rows.write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(folder)
         existing = self.partitions(table)
         for key in keys:
             text = NULL_PARTITION if key is None else str(int(key))

@@ -87,19 +87,18 @@ def interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def fact_layout(rows: DataFrame, files_per_partition: int = 4) -> DataFrame:
+def fact_layout(rows: DataFrame) -> DataFrame:
     """Ride rows arranged for a date-partitioned write.
 
-    Each pickup date is split into ``files_per_partition`` files by the top
-    bits of the ZIP keys' Z-order value (so one busy day is written by
-    several tasks and each file covers one range of ZIP keys), and every file
-    is sorted by that value.
+    A rebalance on the partition column lets adaptive execution size the
+    write tasks from the measured shuffle: small dates are coalesced into one
+    task, a busy date is split over several tasks, so no single task writes
+    a whole large day. Each file is sorted by the Z-order value of the two
+    ZIP keys, so row-group statistics skip data for filters on either key.
     """
-    z = fact_z()
-    spread = F.shiftright(z, 2 * BITS - max(1, (files_per_partition - 1).bit_length()))
     return (
-        rows.withColumn("__z", z)
-        .repartition(FACT_PARTITION, spread)
+        rows.withColumn("__z", fact_z())
+        .hint("rebalance", FACT_PARTITION)
         .sortWithinPartitions(FACT_PARTITION, "__z")
         .drop("__z")
     )

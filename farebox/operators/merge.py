@@ -141,7 +141,7 @@ def merge_into(
     joined = joined.where(
         F.when(
             conflict,
-            F.raise_error(F.lit("merge conflict: several source rows match one target row on ") + F.lit(str(list(on)))),
+            F.raise_error(F.lit(f"merge conflict: several source rows match one target row on {list(on)}")),
         ).otherwise(F.lit(True))
     )
 

@@ -106,7 +106,7 @@ def run_incremental_load(
     load_micros = now_micros() if load_micros is None else load_micros
     loaded_at = micros_literal(load_micros)
     wh.create()
-    _seed(wh, loaded_at, process)
+    seed_tables(wh, loaded_at, process)
     if reference is None:
         reference = wh.table("zip_city_reference")
 
@@ -137,7 +137,8 @@ def run_incremental_load(
     return _report(wh, mark, process)
 
 
-def _seed(wh: Warehouse, loaded_at: Column, process: str) -> None:
+def seed_tables(wh: Warehouse, loaded_at: Column, process: str = PROCESS_NAME) -> None:
+    """Seed the UNKNOWN city and the process's watermark row where absent."""
     dim_city = wh.table("dim_city")
     if dim_city.where(F.col("city_key") == 0).isEmpty():
         wh.replace("dim_city", seed_unknown_city(dim_city, loaded_at).drop("action"))

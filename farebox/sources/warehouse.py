@@ -116,6 +116,28 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(folder)}")
         self.spark.catalog.refreshTable(self.name(table))
 
+    def publish(self, table: str, content: DataFrame) -> DataFrame:
+        """Write a derived table (a mart) and point the catalog at it.
+
+        The content goes to a fresh folder first; the table is created on
+        first publication and switched to the new folder afterwards, so its
+        readers never see a partial write. Returns the published table.
+        """
+        folder = self._new_folder(table)
+        content.write.mode("errorifexists").parquet(folder)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(folder)}")
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING PARQUET LOCATION {_sql_string(folder)}")
+        return self.spark.table(self.name(table))
+
+    def create_view(self, view: str, table: str, columns: Iterable[str]) -> DataFrame:
+        """A catalog view selecting the given columns of a warehouse table."""
+        cols = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS SELECT {cols} FROM {self.name(table)}")
+        return self.spark.table(self.name(view))
+
     def partitions(self, table: str = FACT) -> set[str]:
         """Partition folder names ('pickup_date_key=20250101') the catalog lists."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
@@ -138,18 +160,18 @@ class Warehouse:
         rows = content.select(*TABLES[table].fieldNames())
         rows.write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(folder)
         existing = self.partitions(table)
+        added = []
         for key in keys:
             text = NULL_PARTITION if key is None else str(int(key))
-            spec = "NULL" if key is None else str(int(key))
+            spec = f"{FACT_PARTITION}=" + ("NULL" if key is None else str(int(key)))
             location = _sql_string(f"{folder}/{FACT_PARTITION}={text}")
             if f"{FACT_PARTITION}={text}" in existing:
-                self.spark.sql(
-                    f"ALTER TABLE {self.name(table)} PARTITION ({FACT_PARTITION}={spec}) SET LOCATION {location}"
-                )
+                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION {location}")
             else:
-                self.spark.sql(
-                    f"ALTER TABLE {self.name(table)} ADD PARTITION ({FACT_PARTITION}={spec}) LOCATION {location}"
-                )
+                added.append(f"PARTITION ({spec}) LOCATION {location}")
+        # New partitions are registered in one catalog call.
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD " + " ".join(added))
         self.spark.catalog.refreshTable(self.name(table))
 
     def fact_partitions(self, keys: Iterable[int | None]) -> DataFrame:

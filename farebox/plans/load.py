@@ -121,9 +121,7 @@ def run_incremental_load(
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), new_zips).drop("action"))
     if stop_after == "dim_zipcode":
         return _report(wh, mark, process)
-    touched = profile.touched_dates
-    merged = merge_rides(wh.fact_partitions(touched), fact_rows(slice_rows, loaded_at)).drop("action")
-    wh.replace_partitions(fact_layout(merged), touched)
+    upsert_rides(wh, slice_rows, loaded_at, profile.touched_dates)
     if stop_after == "fact_taxi_rides":
         return _report(wh, mark, process)
 
@@ -137,6 +135,17 @@ def run_incremental_load(
     return _report(wh, mark, process)
 
 
+def upsert_rides(wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touched: list[int | None]) -> None:
+    """Merge a slice's rides into the ride fact, rewriting only the touched partitions.
+
+    A ride key hashes the pickup time, so a matching ride always lies in the
+    partition of its own pickup date: only the partitions of the slice's
+    pickup dates are read, merged and swapped.
+    """
+    merged = merge_rides(wh.fact_partitions(touched), fact_rows(slice_rows, loaded_at)).drop("action")
+    wh.replace_partitions(fact_layout(merged), touched)
+
+
 def seed_tables(wh: Warehouse, loaded_at: Column, process: str = PROCESS_NAME) -> None:
     """Seed the UNKNOWN city and the process's watermark row where absent."""
     dim_city = wh.table("dim_city")

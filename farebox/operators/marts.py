@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import trip_duration_seconds
+from farebox.functions.arithmetic import div_half_up
 from farebox.operators.reports import one_row
 from farebox.schemas import FACT_COLUMNS
 
@@ -123,12 +124,6 @@ def fct_rides(rides: DataFrame, zipcodes: DataFrame, cities: DataFrame, dates: D
 # ---------------------------------------------------------------- aggregates
 
 
-def _floor_div(doubled: Column, twice_n: Column, total: Column) -> Column:
-    """floor(doubled / twice_n) in exact decimals, negated for a negative total."""
-    quotient = F.floor(doubled.cast("decimal(38,0)") / twice_n.cast("decimal(38,0)"))
-    return (F.when(total < 0, -quotient).otherwise(quotient)).cast("double")
-
-
 def ride_measures() -> list[Column]:
     """ride_count, total_fare (exact), avg_fare (mean to six places, then two,
     half up) and avg_trip_seconds (mean rounded half up)."""
@@ -144,10 +139,8 @@ def _mean_half_up(value: Column) -> Column:
     """Mean of the non-null integers rounded half up (away from zero) to a whole
     number, as a double; null when there is none. Computed from the exact sum
     and count, so floating-point error cannot move a mean across a .5 boundary."""
-    total = F.sum(value.cast("decimal(38,0)"))
     n = F.count(value)
-    doubled = F.abs(total) * F.lit(2) + n
-    return F.when(n > 0, _floor_div(doubled, n * F.lit(2), total))
+    return F.when(n > 0, div_half_up(F.sum(value.cast("decimal(38,0)")), n).cast("double"))
 
 
 def agg_daily(fct: DataFrame) -> DataFrame:

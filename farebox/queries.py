@@ -63,6 +63,7 @@ from farebox.schemas import FACT_COLUMNS, NORMALIZED_COLUMNS
 from farebox.session import use_utc
 from farebox.sources.tables import SourceTables
 from farebox.sources.warehouse import FACT
+from farebox.streaming.fact_stream import DAILY_STATE, daily_city_metrics, run_fact_stream, trip_stream
 
 WAREHOUSE_TABLES = ["dim_city", "dim_zipcode", "dim_date", "fact_taxi_rides"]
 
@@ -484,3 +485,23 @@ def monthly_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
     run_city_enrichment(wh, src.trips(), src.lookup_responses())
     return build_marts(wh, run_tests=False).monthly
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The ride table after streaming every landed trip row through the ride load."""
+    src = _src(spark, folder)
+    wh = given_warehouse(src, control=False)
+    run_fact_stream(wh, trip_stream(spark, src.path("taxi_trips")), f"{wh.root}/_checkpoints/fact_stream")
+    return _fact(wh)
+
+
+def streaming_daily_city_agg(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily per-city ride metrics kept current by the streaming ride load."""
+    src = _src(spark, folder)
+    wh = given_warehouse(src, control=False)
+    run_city_enrichment(wh, src.trips(), src.lookup_responses(), maintain=False)
+    run_fact_stream(wh, trip_stream(spark, src.path("taxi_trips")), f"{wh.root}/_checkpoints/fact_stream", daily=True)
+    return daily_city_metrics(spark.table(wh.name(DAILY_STATE)))

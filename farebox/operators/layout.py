@@ -87,23 +87,50 @@ def interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def fact_layout(rows: DataFrame) -> DataFrame:
+# Target rows per fact file (about 100-200 MB of Parquet) and the most
+# write tasks one publication may use.
+ROWS_PER_FILE = 2_000_000
+MAX_WRITE_TASKS = 100_000
+
+
+def files_per_date(largest_date_rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    return max(1, -(-int(largest_date_rows) // rows_per_file))
+
+
+def fact_layout(rows: DataFrame, dates: int, files: int = 1) -> DataFrame:
     """Ride rows arranged for a date-partitioned write.
 
-    A rebalance on the partition column lets adaptive execution size the
-    write tasks from the measured shuffle: small dates are coalesced into one
-    task, a busy date is split over several tasks, so no single task writes
-    a whole large day. Each file is sorted by the Z-order value of the two
-    ZIP keys, so row-group statistics skip data for filters on either key.
+    Each pickup date is spread over ``files`` write tasks by a hash of the
+    ride key, so a busy date is written by several tasks in parallel and no
+    file grows past the target size; the shuffle has one task per (date,
+    file) pair, or (when each date fits one file) as many tasks as the
+    cluster runs at once. Each file is sorted by the Z-order value of the two ZIP keys,
+    so row-group statistics skip data for filters on either key.
     """
+    spread = F.pmod(F.xxhash64(F.col("ride_key")), F.lit(files))
+    tasks = max(1, min(dates * files, MAX_WRITE_TASKS))
+    if files == 1:
+        # Every date fits one file: several dates may share a task, up to
+        # two tasks per core of the cluster.
+        tasks = min(tasks, 2 * rows.sparkSession.sparkContext.defaultParallelism)
     return (
         rows.withColumn("__z", fact_z())
-        .hint("rebalance", FACT_PARTITION)
+        .repartition(tasks, F.col(FACT_PARTITION), spread)
         .sortWithinPartitions(FACT_PARTITION, "__z")
         .drop("__z")
     )
 
 
+def largest_partition_rows(partitions: DataFrame) -> int:
+    """Rows of the largest pickup-date partition (a metadata-only count per partition)."""
+    return partitions.groupBy(FACT_PARTITION).count().agg(F.max("count")).first()[0] or 0
+
+
+def fact_layout_for(existing: DataFrame, rows: DataFrame, dates: int, new_rows_max: int) -> DataFrame:
+    """``fact_layout`` sized for partitions that hold ``existing`` plus up to ``new_rows_max`` new rows."""
+    return fact_layout(rows, dates, files_per_date(largest_partition_rows(existing) + new_rows_max))
+
+
 def cluster_table(wh: Warehouse, table: str, partitions: Sequence[int | None] | None = None) -> None:
     """Rewrite one warehouse table clustered on its columns (same rows).
 
@@ -113,12 +140,19 @@ def cluster_table(wh: Warehouse, table: str, partitions: Sequence[int | None] |
     columns = CLUSTER_COLUMNS[table]
     if table != FACT:
         content = wh.table(table)
-        wh.replace(table, cluster(content, columns, files_for(content)))
+        files = files_for(content)
+        if files == 1:
+            # One file: a plain sort on the columns already gives each row
+            # group tight min/max ranges; no quantiles are needed.
+            wh.replace(table, content.coalesce(1).sortWithinPartitions(*columns))
+        else:
+            wh.replace(table, cluster(content, columns, files))
         return
     if partitions is None:
         partitions = fact_partition_keys(wh)
     if partitions:
-        wh.replace_partitions(fact_layout(wh.fact_partitions(partitions)), partitions)
+        existing = wh.fact_partitions(partitions)
+        wh.replace_partitions(fact_layout_for(existing, existing, len(partitions), 0), partitions)
 
 
 def fact_partition_keys(wh: Warehouse) -> list[int | None]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farebox.functions import LOOKBACK, PROCESS_NAME, SENTINEL_MICROS, date_key, micros_literal
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, seed_unknown_city, zip_universe, zipcode_rows
 from farebox.operators.facts import fact_rows, merge_rides
-from farebox.operators.layout import fact_layout, maintain_tables
+from farebox.operators.layout import fact_layout_for, maintain_tables
 from farebox.operators.reports import table_counts_row
 from farebox.operators.trips import (
     Watermark,
@@ -50,6 +50,7 @@ class SliceProfile:
 
     high_water_micros: int | None
     touched_dates: list[int | None]
+    largest_date_rides: int = 0
 
 
 def profile_slice(slice_rows: DataFrame) -> SliceProfile:
@@ -63,12 +64,14 @@ def profile_slice(slice_rows: DataFrame) -> SliceProfile:
         .agg(
             F.max(F.unix_micros("event_ts")).alias("high"),
             F.max((~F.col("raw_fare_missing")).cast("int")).alias("has_ride"),
+            F.sum((~F.col("raw_fare_missing")).cast("int")).alias("rides"),
         )
         .collect()
     )
     highs = [r["high"] for r in rows if r["high"] is not None]
     touched = sorted((r["pickup_date_key"] for r in rows if r["has_ride"] == 1), key=lambda k: (k is not None, k))
-    return SliceProfile(max(highs) if highs else None, touched)
+    largest = max((r["rides"] or 0 for r in rows), default=0)
+    return SliceProfile(max(highs) if highs else None, touched, largest)
 
 
 @dataclass
@@ -121,7 +124,7 @@ def run_incremental_load(
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), new_zips).drop("action"))
     if stop_after == "dim_zipcode":
         return _report(wh, mark, process)
-    upsert_rides(wh, slice_rows, loaded_at, profile.touched_dates)
+    upsert_rides(wh, slice_rows, loaded_at, profile.touched_dates, profile.largest_date_rides)
     if stop_after == "fact_taxi_rides":
         return _report(wh, mark, process)
 
@@ -135,15 +138,18 @@ def run_incremental_load(
     return _report(wh, mark, process)
 
 
-def upsert_rides(wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touched: list[int | None]) -> None:
+def upsert_rides(
+    wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touched: list[int | None], largest_date_rides: int = 0
+) -> None:
     """Merge a slice's rides into the ride fact, rewriting only the touched partitions.
 
     A ride key hashes the pickup time, so a matching ride always lies in the
     partition of its own pickup date: only the partitions of the slice's
     pickup dates are read, merged and swapped.
     """
-    merged = merge_rides(wh.fact_partitions(touched), fact_rows(slice_rows, loaded_at)).drop("action")
-    wh.replace_partitions(fact_layout(merged), touched)
+    existing = wh.fact_partitions(touched)
+    merged = merge_rides(existing, fact_rows(slice_rows, loaded_at)).drop("action")
+    wh.replace_partitions(fact_layout_for(existing, merged, len(touched), largest_date_rides), touched)
 
 
 def seed_tables(wh: Warehouse, loaded_at: Column, process: str = PROCESS_NAME) -> None:

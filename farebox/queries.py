@@ -26,7 +26,7 @@ from farebox.operators.dimensions import (
 )
 from farebox.operators.enrichment import latest_per_zip, missing_zips as missing_zip_rows, parse_responses
 from farebox.operators.facts import fact_rows, keyed_rides
-from farebox.operators.layout import analyze, cluster_table, fact_layout, recorded_stats
+from farebox.operators.layout import analyze, cluster_table, fact_layout, files_per_date, recorded_stats
 from farebox.operators.marts import fct_rides, reconciliation, small_side
 from farebox.operators.quality import fact_foreign_keys
 from farebox.operators.reports import (
@@ -356,8 +356,10 @@ def backfill_warehouse(src: SourceTables):
     zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
     facts = fact_rows(rows, loaded_at)
-    touched = [r[0] for r in facts.select("pickup_date_key").distinct().collect()]
-    wh.replace_partitions(fact_layout(facts), touched)
+    per_date = facts.groupBy("pickup_date_key").count().collect()
+    touched = [r[0] for r in per_date]
+    largest = max((r[1] for r in per_date), default=0)
+    wh.replace_partitions(fact_layout(facts, len(touched), files_per_date(largest)), touched)
     final = marks.agg(F.max(F.unix_micros("watermark_after"))).first()[0]
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), micros_literal(final), loaded_at))
     return wh, marks

@@ -31,7 +31,7 @@ from farebox.functions import micros_literal, trip_duration_seconds
 from farebox.functions.arithmetic import div_half_up
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, zip_universe, zipcode_rows
 from farebox.operators.facts import fact_rows, merge_rides
-from farebox.operators.layout import fact_layout
+from farebox.operators.layout import fact_layout_for
 from farebox.operators.marts import small_side, zip_cities
 from farebox.operators.merge import Insert, WhenMatched, merge_into, s, t
 from farebox.operators.trips import normalize_trips
@@ -99,16 +99,21 @@ class BatchMerger:
         touched = profile.touched_dates
         if not touched:
             return
-        merged = merge_rides(wh.fact_partitions(touched), fact_rows(rows, loaded_at))
+        existing = wh.fact_partitions(touched)
+        merged = merge_rides(existing, fact_rows(rows, loaded_at))
+
+        def layout(content: DataFrame) -> DataFrame:
+            return fact_layout_for(existing, content, len(touched), profile.largest_date_rides)
+
         if self.daily:
             # Fix the merge result first: the state update below needs the
             # rides this batch inserted, and must not re-run the merge after
             # the fact partitions were swapped.
             staged = wh.publish("fact_batch_stage", merged)
-            wh.replace_partitions(fact_layout(staged.drop("action")), touched)
+            wh.replace_partitions(layout(staged.drop("action")), touched)
             self._add_to_daily(staged.where(F.col("action") == "inserted"))
         else:
-            wh.replace_partitions(fact_layout(merged.drop("action")), touched)
+            wh.replace_partitions(layout(merged.drop("action")), touched)
 
     def _add_to_daily(self, inserted: DataFrame) -> None:
         wh = self.wh

@@ -507,3 +507,25 @@ def streaming_daily_city_agg(spark: SparkSession, folder: str) -> DataFrame:
     run_city_enrichment(wh, src.trips(), src.lookup_responses(), maintain=False)
     run_fact_stream(wh, trip_stream(spark, src.path("taxi_trips")), f"{wh.root}/_checkpoints/fact_stream", daily=True)
     return daily_city_metrics(spark.table(wh.name(DAILY_STATE)))
+
+
+# ---------------------------------------------------------------- merge outcomes
+
+
+def keyed_merge_semantics(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome counts of the keyed merge in the enrichment's two reference-driven upserts.
+
+    One row per (merge, action): the reference upsert of the lookup answers,
+    and the ZIP dimension refresh from the given reference to the updated one.
+    """
+    src = _src(spark, folder)
+    loaded_at = _now()
+    given = src.zip_reference()
+    reference = updated_reference(given, src.trips(), src.lookup_responses(), loaded_at)
+    zips = zip_universe(normalize_trips(src.trips()))
+    refreshed = merge_zipcodes(zipcode_rows(zips, given, loaded_at), zipcode_rows(zips, reference.drop("action"), loaded_at))
+    counts = [
+        frame.groupBy("action").count().select(F.lit(name).alias("merge"), "action", F.col("count").alias("rows"))
+        for name, frame in (("zip_city_reference", reference), ("dim_zipcode", refreshed))
+    ]
+    return counts[0].unionByName(counts[1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import UNKNOWN_CITY, calendar_columns, city_key, clean_text, zipcode_key
@@ -172,7 +172,14 @@ def snapshot_zipcodes(zips: DataFrame, snapshot: DataFrame, loaded_at: Column) -
     return mapped.select("zipcode_key", "zipcode", "city_key").distinct().withColumn("dw_loaded_at", loaded_at)
 
 
-def latest_by(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each partition under ``order`` (a window, no collect)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+def latest_by(df: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
+    """The row of each group with the greatest ``order`` values, compared left
+    to right with nulls lowest (as ``ORDER BY ... DESC NULLS LAST``, first row).
+
+    An aggregate, not a window: each task keeps only its best row per group
+    before the shuffle, so a group holding most of the rows never has to be
+    gathered and sorted in one task.
+    """
+    rank = F.struct(*[F.col(c) for c in order])
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(*partition).agg(F.max_by(row, rank).alias("__row")).select("__row.*")

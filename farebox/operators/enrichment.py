@@ -42,7 +42,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def latest_per_zip(parsed: DataFrame) -> DataFrame:
     """The parsed answer of each ZIP's latest response (greatest fetched_at, then fetch_id)."""
-    return latest_by(parsed, ["zipcode"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()]).select(
+    return latest_by(parsed, ["zipcode"], ["fetched_at", "fetch_id"]).select(
         "zipcode", "fetch_id", "fetched_at", "city_name", "state_code"
     )
 

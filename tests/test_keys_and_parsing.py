@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas
 from farebox.functions import city_key, lookup_fields
-from farebox.operators.dimensions import city_source, map_zips
+from farebox.operators.dimensions import city_source, latest_by, map_zips
 from farebox.operators.enrichment import missing_zips
 from farebox.operators.facts import fact_rows, keyed_rides
 from farebox.operators.trips import Watermark, after_cutoff, incremental_slice, normalize_trips
@@ -147,3 +147,13 @@ def test_lookup_parse(spark):
     _, city, state = lookup_fields(F.col("st"), F.col("p"))
     got = {r.i: (r.c, r.s) for r in df.select("i", city.alias("c"), state.alias("s")).collect()}
     assert got == {i: want for i, (_, _, want) in enumerate(responses)}
+
+
+def test_latest_row_per_group_with_a_hot_group(spark):
+    # Made-up fetch log: one ZIP holds most rows; null times rank lowest, fetch_id breaks ties.
+    rows = [("A", i, ts(2024, 1, 1 + i % 20)) for i in range(3000)]
+    rows += [("A", 5000, None), ("B", 7, None), ("B", 9, None), ("C", 1, ts(2024, 2, 1)), ("C", 2, ts(2024, 2, 1))]
+    rows += [(None, 3, ts(2024, 3, 1)), (None, 4, ts(2023, 3, 1))]
+    df = spark.createDataFrame(rows, "zipcode string, fetch_id int, fetched_at timestamp")
+    got = {r.zipcode: r.fetch_id for r in latest_by(df, ["zipcode"], ["fetched_at", "fetch_id"]).collect()}
+    assert got == {"A": 2999, "B": 9, "C": 2, None: 3}

@@ -7,7 +7,9 @@ into dim_zipcode; upsert the slice's rides into the ride fact; only then move
 the watermark; cluster and analyse the tables; report.
 
 The watermark is read once on the driver and applied as a literal filter
-that reaches the Parquet scan. Every later step reads the same slice, and the
+that reaches the Parquet scan. The slice is written once to the warehouse's
+shared folder (removed when the load has published everything), so the
+source is scanned once; every later step reads the same slice, and the
 new high-water mark is taken from the slice itself (every row outside the
 slice lies at or before the cutoff, so the slice's maximum is the source's
 maximum whenever the slice is not empty). The ride upsert reads and rewrites
@@ -115,6 +117,11 @@ def run_incremental_load(
 
     mark = read_watermark(wh.table("etl_watermark").where(F.col("process_name") == process), lookback)
     slice_rows = incremental_slice(trips, mark)
+    if mark.cutoff_micros >= SENTINEL_MICROS:
+        # A watermark slice is written once and read by every later step, so
+        # the source is scanned once per load. The first load takes every
+        # row; it reads the source directly rather than copying all of it.
+        slice_rows = wh.stage("slice", slice_rows)
     profile = profile_slice(slice_rows)
 
     wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(slice_rows, loaded_at)).drop("action"))
@@ -133,6 +140,7 @@ def run_incremental_load(
     else:
         high = micros_literal(source_high_water(trips).select(F.unix_micros("max_event_ts")).first()[0])
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), high, loaded_at, process))
+    wh.unstage()
     if maintain:
         maintain_tables(wh, ["dim_date", "dim_zipcode", "fact_taxi_rides", "dim_city"])
     return _report(wh, mark, process)

@@ -62,6 +62,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._run = run_id()
         self._versions = itertools.count()
+        self._staged: list[str] = []
 
     # ------------------------------------------------------------ names
 
@@ -132,6 +133,28 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.name(table)} USING PARQUET LOCATION {_sql_string(folder)}")
         return self.spark.table(self.name(table))
 
+    def stage(self, name: str, content: DataFrame) -> DataFrame:
+        """Write ``content`` once to a fresh folder under the warehouse root and
+        return a reader of the written files.
+
+        Steps that all need one intermediate result read it from there instead
+        of each recomputing it from the sources, and all see the same rows.
+        ``unstage`` removes the folders staged through this object.
+        """
+        folder = f"{self.root}/_staged/{name}-{self._run}-{next(self._versions):04d}"
+        content.write.mode("errorifexists").parquet(folder)
+        self._staged.append(folder)
+        return self.spark.read.schema(content.schema).parquet(folder)
+
+    def unstage(self) -> None:
+        """Remove the folders this object staged, and nothing else."""
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for folder in self._staged:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        self._staged.clear()
+
     def create_view(self, view: str, table: str, columns: Iterable[str]) -> DataFrame:
         """A catalog view selecting the given columns of a warehouse table."""
         cols = ", ".join(f"`{c}`" for c in columns)

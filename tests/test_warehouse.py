@@ -1,5 +1,6 @@
 """Warehouse jobs end to end: loads, restarts, the daily replay, marts and layout."""
 
+import os
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -56,6 +57,24 @@ def test_restart_after_a_stop_equals_one_run(spark, odd, stop):
         assert normalized(once.table(table).select(*cols).collect()) == normalized(twice.table(table).select(*cols).collect())
 
 
+def test_incremental_load_scans_the_source_once(spark, small):
+    src = SourceTables(spark, small)
+    trips = src.trips()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    wh = given_warehouse(src)
+    run_incremental_load(wh, trips.mapInPandas(counted, trips.schema), maintain=False)
+    assert seen.value == trips.count()
+    assert wh.table("fact_taxi_rides").count() > 0
+    staged = os.path.join(wh.root, "_staged")
+    assert not os.path.exists(staged) or os.listdir(staged) == []
+
+
 def test_failed_write_leaves_table_intact(spark, small):
     wh = scratch_warehouse(spark)
     wh.create()

@@ -372,19 +372,27 @@ def backfill_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rides the daily replay never loads although the full load has them."""
+    """Rides the daily replay never loads although the full load has them.
+
+    Each keyed row is flagged with whether the run of its landing day takes it
+    (one broadcast lookup of the per-day cutoffs); a ride is lost when none of
+    its rows is taken. One grouping by ride key, no anti join.
+    """
     src = _src(spark, folder)
     marks = landing_day_marks(src.trips())
-    loaded = keyed_rides(replayed_rows(src.trips(), marks)).select("ride_key")
-    rides = keyed_rides(normalize_trips(src.trips()))
-    first = rides.groupBy("ride_key").agg(
+    rows = keyed_rides(normalize_trips(src.trips()))
+    cutoffs = small_side(marks.select(F.col("landing_date").alias("__day"), F.col("cutoff_ts").alias("__cutoff")))
+    flagged = rows.join(cutoffs, F.to_date(rows["ingested_at"]) == cutoffs["__day"], "left")
+    taken = F.coalesce(F.col("event_ts") > F.col("__cutoff"), F.lit(False))
+    per_ride = flagged.groupBy("ride_key").agg(
+        F.max(taken).alias("__taken"),
         F.first("pickup_ts").alias("pickup_ts"),
         F.first("dropoff_ts").alias("dropoff_ts"),
         F.first("fare_amount").alias("fare_amount"),
         F.first("event_ts").alias("event_ts"),
         F.min("ingested_at").alias("first_ingested_at"),
     )
-    lost = first.join(loaded, "ride_key", "left_anti")
+    lost = per_ride.where(~F.col("__taken"))
     at_landing = marks.select(F.col("landing_date"), F.col("watermark_at_start").alias("watermark_at_landing"))
     return lost.join(small_side(at_landing), F.to_date(lost["first_ingested_at"]) == at_landing["landing_date"], "left").select(
         "ride_key", "pickup_ts", "dropoff_ts", "fare_amount", "event_ts", "first_ingested_at", "watermark_at_landing"

@@ -175,3 +175,13 @@ def test_snapshot_cleaning(spark):
     )
     assert sorted(tuple(r) for r in clean_snapshot(snap).collect()) == [("06011", "CAFÉ", "CT"), ("07002", "TROY", None)]
     assert quarantined_snapshot(snap).count() == 2
+
+
+def test_loss_report_is_full_load_minus_replay(spark, odd):
+    src = SourceTables(spark, odd)
+    marks = landing_day_marks(src.trips())
+    replayed = {r[0] for r in keyed_rides(replayed_rows(src.trips(), marks)).select("ride_key").collect()}
+    full = {r[0] for r in keyed_rides(normalize_trips(src.trips())).select("ride_key").collect()}
+    lost = [r[0] for r in queries.lookback_loss_report(spark, odd).select("ride_key").collect()]
+    assert len(lost) == len(set(lost))
+    assert set(lost) == full - replayed

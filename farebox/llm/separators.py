@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.tokens import END_ID, Encoder, vocabulary_path
+from farebox.llm.tokens import END_ID, shared_encoder, vocabulary_path
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None = None, file_bytes: int = 8 << 20) -> None:
@@ -31,7 +31,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None
     path, end = vocabulary_path(vocabulary), np.array([END_ID], "<u2").tobytes()
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, number = Encoder(path), TaskContext.get().partitionId(), 0
+        encoder, task, number = shared_encoder(path), TaskContext.get().partitionId(), 0
         names, parts, size = [], [], 0
 
         def full() -> pa.RecordBatch:
@@ -89,10 +89,11 @@ def scan_token_files(spark: SparkSession, folder: str, end_id: int = END_ID) ->
     sums = sums.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
     sums = sums.withColumn("open", F.coalesce(F.max(F.col("before") + F.col("last")).over(earlier), F.lit(0)))
     placed = found.select("path", "ends").join(sums.select("path", "before", "open"), "path")
-    starts = F.concat(F.array("open"), F.transform("ends", lambda end: end + F.col("before")))
-    rows = placed.select("path", "before", starts.alias("starts"), F.posexplode("ends").alias("number", "end"))
-    start = F.get("starts", F.col("number"))
-    return rows.select("path", "number", start.alias("start"), (F.col("end") + F.col("before") - start).alias("n_tokens"))
+    ends = F.transform("ends", lambda end: end + F.col("before"))
+    bounds = placed.select("path", ends.alias("ends"), F.concat(F.array("open"), ends).alias("starts"))
+    spans = F.arrays_zip(F.slice("starts", 1, F.size("ends")).alias("start"), F.col("ends").alias("end"))
+    rows = bounds.select("path", F.posexplode(spans).alias("number", "span"))
+    return rows.select("path", "number", "span.start", (F.col("span.end") - F.col("span.start")).alias("n_tokens"))
 
 
 def document_names(spark: SparkSession, folder: str) -> DataFrame:

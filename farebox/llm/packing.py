@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import stored
-from farebox.llm.tokens import END_ID, Encoder, as_uint32, vocabulary_path
+from farebox.llm.tokens import END_ID, as_uint32, shared_encoder, vocabulary_path
 
 _END = np.array([END_ID], "<u2").tobytes()
 
@@ -109,7 +109,7 @@ def cut_into_pieces(documents: DataFrame, capacity: int, vocabulary: str | None
     path = vocabulary_path(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, chunk, seen = Encoder(path), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, chunk, seen = shared_encoder(path), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.tokens import END_ID, Encoder, as_uint32, vocabulary_path
+from farebox.llm.tokens import END_ID, as_uint32, shared_encoder, vocabulary_path
 
 BUNDLE = (
     "shard int, number int, dictionary string, n_before long, n_ids long, "
@@ -50,7 +50,7 @@ def _sampled_ids(documents: DataFrame, path: str, most: int) -> list[bytes]:
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.substring("text", 1, 8192).alias("text")).limit(most)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encoder = shared_encoder(path)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"ids": pa.array([encoder.encode(text)[:4096] for text in batch.column(0).to_pylist()], pa.binary())})
 
@@ -89,7 +89,7 @@ def write_token_store(
     spark.createDataFrame([(key, raw)], "hash string, dictionary binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shared = Encoder(path), _dictionary(raw)
+        encoder, shared = shared_encoder(path), _dictionary(raw)
         packer = zstandard.ZstdCompressor(level=3, dict_data=shared, write_dict_id=False)
         for batch in batches:
             ids = [encoder.encode(text) + _END for text in batch.column(1).to_pylist()]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -22,17 +24,27 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+# Runs of Latin letters, of ASCII digits and signs, and single line breaks. Without
+# an apostrophe, which may join a sign and letters, a new token starts at each.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-@\[-`{-~]+|\n(?!\s)")
+
+
 class _Words(dict):
-    """Token ids (little-endian, two bytes each) of words that follow a space."""
+    """Token ids (little-endian, two bytes each) of words that follow ``before``."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int):
+    def __init__(self, encode: Callable[[str], bytes], most: int, before: str, inner: _Words | None = None):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.most, self.before, self.inner = encode, most, before, inner
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if self.inner is None:
+            ids = self.encode(self.before + word)
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise ValueError("white space beside the space: not a boundary by itself")
-        ids = self.encode(" " + word)
+        elif len(parts := _PARTS.findall(word)) > 1 and sum(map(len, parts)) == len(word):
+            ids = self[parts[0]] + b"".join(map(self.inner.__getitem__, parts[1:]))
+        else:
+            ids = self.encode(self.before + word)
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
@@ -48,7 +60,7 @@ class Encoder:
     looked up afterwards; at most ``most_words`` are kept in memory.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -56,10 +68,10 @@ class Encoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: ids must fit two bytes")
         self.tokenizer.encode_special_tokens = True
-        self.words = _Words(self._encode, most_words)
+        self.words = _Words(self._encode, most_words, " ", _Words(self._encode, most_words // 4, ""))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian 16-bit integers; null counts as empty."""
@@ -73,6 +85,12 @@ class Encoder:
             return self._encode(first) + b"".join(self._encode(" " + part) for part in rest)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return Encoder(path)
+
+
 def as_uint32(ids: bytes) -> bytes:
     """The same ids as little-endian 32-bit integers."""
     return np.frombuffer(ids, "<u2").astype("<u4").tobytes()

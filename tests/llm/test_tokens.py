@@ -35,7 +35,7 @@ def test_words_encode_like_whole_texts(encoder, encode, odd_corpus):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(alphabet=" \n\t\u00a0\u2003ab'sD1.,é中\u200b🙂", max_size=30))
+@given(text=st.text(alphabet=" \n\t\u00a0\u2003ab'sD1.,é×α中\u200b🙂", max_size=30))
 def test_any_white_space_encodes_the_same(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = test_any_white_space_encodes_the_same.__dict__.setdefault("encoder", Encoder(path))

@@ -27,20 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas
-from farebox.functions import micros_literal, trip_duration_seconds
+from farebox.functions import date_key, micros_literal, trip_duration_seconds
 from farebox.functions.arithmetic import div_half_up
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, zip_universe, zipcode_rows
-from farebox.operators.facts import fact_rows, merge_rides
-from farebox.operators.layout import fact_layout_for
 from farebox.operators.marts import small_side, zip_cities
-from farebox.operators.merge import Insert, WhenMatched, merge_into, s, t
 from farebox.operators.trips import normalize_trips
-from farebox.plans.load import now_micros, profile_slice, seed_tables
+from farebox.plans.load import now_micros, profile_slice, seed_tables, upsert_rides
 from farebox.sources.warehouse import Warehouse
 
 DAILY_STATE = "agg_rides_daily_by_city_state"
 GROUP = ["pickup_date", "pickup_city", "pickup_state"]
-_ADDITIVE = ["ride_count", "fare_sum", "duration_sum", "duration_count"]
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -49,11 +45,12 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jvm_path).isDirectory()
 
 
-def trip_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 200) -> DataFrame:
     """Trip rows of the Parquet files landing under ``landing`` as a stream.
 
     ``landing`` is a folder that trip files land in; a single Parquet file
-    is streamed from its folder with a file-name filter.
+    is streamed from its folder with a file-name filter. A batch takes at most
+    ``max_files_per_trigger`` files (None: all that have landed).
     """
     reader = spark.readStream.schema(schemas.TRIPS)
     if max_files_per_trigger:
@@ -83,12 +80,11 @@ class BatchMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        loaded_at = micros_literal(now_micros())
-        batch.persist()
         try:
-            self._merge(normalize_trips(batch), loaded_at)
+            # Written once: every step below reads the same rows.
+            self._merge(wh.stage("batch", normalize_trips(batch)), micros_literal(now_micros()))
         finally:
-            batch.unpersist()
+            wh.unstage()
 
     def _merge(self, rows: DataFrame, loaded_at: Column) -> None:
         wh = self.wh
@@ -96,44 +92,36 @@ class BatchMerger:
         wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(rows, loaded_at)).drop("action"))
         zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
         wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
-        touched = profile.touched_dates
-        if not touched:
-            return
-        existing = wh.fact_partitions(touched)
-        merged = merge_rides(existing, fact_rows(rows, loaded_at))
-
-        def layout(content: DataFrame) -> DataFrame:
-            return fact_layout_for(existing, content, len(touched), profile.largest_date_rides)
-
-        if self.daily:
-            # Fix the merge result first: the state update below needs the
-            # rides this batch inserted, and must not re-run the merge after
-            # the fact partitions were swapped.
-            staged = wh.publish("fact_batch_stage", merged)
-            wh.replace_partitions(layout(staged.drop("action")), touched)
-            self._add_to_daily(staged.where(F.col("action") == "inserted"))
-        else:
-            wh.replace_partitions(layout(merged.drop("action")), touched)
-
-    def _add_to_daily(self, inserted: DataFrame) -> None:
+        if profile.touched_dates:
+            upsert_rides(wh, rows, loaded_at, profile.touched_dates, profile.largest_date_rides)
+            if self.daily:
+                self.refresh_daily(profile.touched_dates)
+
+    def refresh_daily(self, touched: list[int | None]) -> None:
+        """Recompute the groups of the given pickup dates from the stored rides.
+
+        Nothing is added to earlier sums, so a batch that is run again after
+        a stop anywhere leaves the same figures.
+        """
         wh = self.wh
         zc = small_side(zip_cities(wh.table("dim_zipcode"), wh.table("dim_city")))
         pick = zc.select(F.col("zipcode_key").alias("__pk"), F.col("city_name").alias("pickup_city"), F.col("state_code").alias("pickup_state"))
         dates = small_side(wh.table("dim_date").select(F.col("date_key").alias("__d"), F.col("full_date").alias("pickup_date")))
-        rides = inserted.join(pick, inserted["pickup_zipcode_key"] == pick["__pk"], "left").join(
-            dates, inserted["pickup_date_key"] == dates["__d"], "left"
+        stored = wh.fact_partitions(touched)
+        rides = stored.join(pick, stored["pickup_zipcode_key"] == pick["__pk"], "left").join(
+            dates, stored["pickup_date_key"] == dates["__d"], "left"
         )
         seconds = trip_duration_seconds(F.col("pickup_ts"), F.col("dropoff_ts"))
-        delta = rides.groupBy(*GROUP).agg(
+        fresh = rides.groupBy(*GROUP).agg(
             F.count(F.lit(1)).alias("ride_count"),
             F.sum(F.col("fare_amount").cast("decimal(38,2)")).alias("fare_sum"),
             F.sum(seconds.cast("decimal(38,0)")).alias("duration_sum"),
             F.count(seconds).alias("duration_count"),
         )
         state = _state_table(wh)
-        update = WhenMatched({c: F.coalesce(t(c), F.lit(0)) + F.coalesce(s(c), F.lit(0)) for c in _ADDITIVE})
-        merged = merge_into(state, delta, GROUP, [update], Insert(), null_safe=True).drop("action")
-        wh.publish(DAILY_STATE, merged)
+        key = F.coalesce(date_key(F.col("pickup_date")), F.lit(-1))
+        kept = state.where(~key.isin([-1 if k is None else k for k in touched]))
+        wh.publish(DAILY_STATE, kept.unionByName(fresh))
 
 
 def run_fact_stream(

@@ -78,7 +78,11 @@ def clean_text(value: Column) -> Column:
     return F.upper(F.trim(value))
 
 
+def hashed_city_key(city: Column, state: Column) -> Column:
+    """Surrogate key of a cleaned (city, state), whatever the city's name."""
+    return F.abs(F.xxhash64(F.concat_ws("|", city, F.coalesce(state, F.lit("")))))
+
+
 def city_key(city: Column, state: Column) -> Column:
     """Surrogate key of a cleaned (city, state); UNKNOWN maps to 0."""
-    hashed = F.abs(F.xxhash64(F.concat_ws("|", city, F.coalesce(state, F.lit("")))))
-    return F.when(city == F.lit(UNKNOWN_CITY), F.lit(0).cast("bigint")).otherwise(hashed)
+    return F.when(city == F.lit(UNKNOWN_CITY), F.lit(0).cast("bigint")).otherwise(hashed_city_key(city, state))

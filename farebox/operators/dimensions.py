@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import UNKNOWN_CITY, calendar_columns, city_key, clean_text, zipcode_key
+from farebox.functions.keys import hashed_city_key
 from farebox.operators.merge import Insert, WhenMatched, merge_into, s, t
 
 
@@ -94,7 +97,7 @@ def valid_city(city: Column) -> Column:
     return trimmed.isNotNull() & (trimmed != F.lit("")) & (F.upper(trimmed) != F.lit(UNKNOWN_CITY))
 
 
-def distinct_cities(pairs: DataFrame) -> DataFrame:
+def distinct_cities(pairs: DataFrame, key: Callable[[Column, Column], Column] = city_key) -> DataFrame:
     """One row per city key of cleaned (city_name, state_code) pairs.
 
     A null and an '' state share a key; such a key shows '' when any of its
@@ -103,7 +106,7 @@ def distinct_cities(pairs: DataFrame) -> DataFrame:
     """
     return (
         pairs.select(
-            city_key(F.col("city_name"), F.col("state_code")).alias("city_key"),
+            key(F.col("city_name"), F.col("state_code")).alias("city_key"),
             F.col("city_name"),
             F.col("state_code"),
         )
@@ -154,11 +157,12 @@ def merge_cities(dim_city: DataFrame, cities: DataFrame) -> DataFrame:
 
 def snapshot_cities(snapshot: DataFrame, loaded_at: Column) -> DataFrame:
     """A city dimension rebuilt from the ZIP snapshot: UNKNOWN plus every
-    distinct cleaned snapshot city that is neither null nor ''."""
+    distinct cleaned snapshot city that is neither null nor ''. A snapshot city
+    that is itself called UNKNOWN gets a hashed key, so key 0 stays unique."""
     pairs = snapshot.select(
         clean_text(F.col("city")).alias("city_name"), clean_text(F.col("state")).alias("state_code")
     ).where(F.col("city_name").isNotNull() & (F.col("city_name") != F.lit("")))
-    cities = distinct_cities(pairs).withColumn("dw_loaded_at", loaded_at)
+    cities = distinct_cities(pairs, hashed_city_key).withColumn("dw_loaded_at", loaded_at)
     return unknown_city_row(snapshot.sparkSession, loaded_at).unionByName(cities)
 
 
@@ -172,6 +176,16 @@ def snapshot_zipcodes(zips: DataFrame, snapshot: DataFrame, loaded_at: Column) -
     return mapped.select("zipcode_key", "zipcode", "city_key").distinct().withColumn("dw_loaded_at", loaded_at)
 
 
+def snapshot_reference(snapshot: DataFrame, updated_at: Column) -> DataFrame:
+    """A ZIP-to-city reference with one cleaned mapping per snapshot ZIP.
+
+    Where a ZIP has several, the greatest (city, state) counts, nulls lowest.
+    """
+    pair = F.struct(clean_text(F.col("city")).alias("city_name"), clean_text(F.col("state")).alias("state_code"))
+    best = snapshot.where("zipcode IS NOT NULL").groupBy("zipcode").agg(F.max(pair).alias("best"))
+    return best.select("zipcode", "best.*", F.lit("zip_snapshot").alias("source"), updated_at.alias("updated_at"))
+
+
 def latest_by(df: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
     """The row of each group with the greatest ``order`` values, compared left
     to right with nulls lowest (as ``ORDER BY ... DESC NULLS LAST``, first row).

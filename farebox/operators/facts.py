@@ -10,11 +10,11 @@ from farebox.operators.merge import Insert, WhenMatched, merge_into, s
 from farebox.schemas import FACT_COLUMNS
 
 
-def keyed_rides(slice_rows: DataFrame) -> DataFrame:
+def keyed_rides(slice_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One keyed row per source row whose raw fare is not null (repeats kept).
 
     Adds ride_key, date keys and ZIP keys to the normalised row; keeps
-    event_ts and ingested_at for reports.
+    event_ts, ingested_at and the ``extra`` columns for reports.
     """
     return slice_rows.where(~F.col("raw_fare_missing")).select(
         ride_key(
@@ -29,9 +29,33 @@ def keyed_rides(slice_rows: DataFrame) -> DataFrame:
         F.col("fare_amount"),
         F.col("event_ts"),
         F.col("ingested_at"),
+        *extra,
     )
 
 
+def current_rides(rows: DataFrame) -> DataFrame:
+    """Keyed rides in which a corrected fare replaces the one delivered before.
+
+    ``rows`` are normalised trips. Deliveries with the same times and ZIPs are
+    one trip, of which the latest landed one counts (the greatest fare among
+    equally late ones). With a null among those four a correction cannot be
+    told from another ride, so each distinct ride stays. ``fare_versions``
+    counts the different fares delivered.
+    """
+    trip = ["pickup_ts", "dropoff_ts", "pickup_zipcode", "dropoff_zipcode"]
+    known = F.lit(True)
+    for column in trip:
+        known &= F.col(column).isNotNull()
+    latest = F.max(F.struct("ingested_at", "fare_amount"))
+    grouped = (
+        rows.where(~F.col("raw_fare_missing"))
+        .groupBy(*trip, F.when(~known, F.col("fare_amount")).alias("own_fare"), "event_ts")
+        .agg(latest.alias("latest"), F.greatest(F.lit(1), F.count_distinct("fare_amount")).alias("fare_versions"))
+    )
+    one_each = grouped.select(*trip, "event_ts", "latest.*", F.lit(False).alias("raw_fare_missing"), "fare_versions")
+    return keyed_rides(one_each, ("fare_versions",)).select(*FACT_COLUMNS, "fare_versions")
+
+
 def fact_rows(slice_rows: DataFrame, loaded_at: Column) -> DataFrame:
     """Ride-table rows of a slice: one row per distinct ride_key.
 

@@ -20,7 +20,7 @@ NO_CITY = "city is null or blank"
 def _with_reason(snapshot: DataFrame) -> DataFrame:
     city = clean_text(F.col("city"))
     reason = (
-        F.when(~F.coalesce(F.col("zipcode").rlike("^[0-9]{5}$"), F.lit(False)), F.lit(BAD_ZIPCODE))
+        F.when(~F.coalesce(F.col("zipcode").rlike(r"^[0-9]{5}\z"), F.lit(False)), F.lit(BAD_ZIPCODE))
         .when(city.isNull() | (city == F.lit("")), F.lit(NO_CITY))
     )
     return snapshot.select(

@@ -32,7 +32,7 @@ def normalize_trips(trips: DataFrame) -> DataFrame:
 
     One output row per input row; ``raw_fare_missing`` is kept so that the
     fact load can drop rows whose raw fare is null (the test is on the raw
-    value, before the cast).
+    value, before the cast). A source without ``ingested_at`` gives nulls there.
     """
     pickup = F.col("tpep_pickup_datetime").cast("timestamp")
     dropoff = F.col("tpep_dropoff_datetime").cast("timestamp")
@@ -43,7 +43,7 @@ def normalize_trips(trips: DataFrame) -> DataFrame:
         zip_text(F.col("dropoff_zip")).alias("dropoff_zipcode"),
         fare_decimal(F.col("fare_amount")).alias("fare_amount"),
         event_time(pickup, dropoff).alias("event_ts"),
-        F.col("ingested_at"),
+        (F.col("ingested_at") if "ingested_at" in trips.columns else F.lit(None).cast("timestamp")).alias("ingested_at"),
         F.col("fare_amount").isNull().alias("raw_fare_missing"),
     )
 
@@ -92,8 +92,8 @@ class Watermark:
         )
 
 
-def read_watermark(control: DataFrame, lookback: timedelta = LOOKBACK) -> Watermark:
-    return Watermark(watermark_micros(control), lookback)
+def read_watermark(control: DataFrame, lookback: timedelta = LOOKBACK, process: str = PROCESS_NAME) -> Watermark:
+    return Watermark(watermark_micros(control, process), lookback)
 
 
 def after_cutoff(trips: DataFrame, cutoff_micros: int) -> DataFrame:

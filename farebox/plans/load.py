@@ -106,8 +106,24 @@ def run_incremental_load(
     published atomically and the watermark moves last, so a run that stops
     anywhere can simply be run again. ``stop_after`` ('dim_date',
     'dim_zipcode' or 'fact_taxi_rides') ends the run after that write, as a
-    failure there would.
+    failure there would. The staged slice is removed however the run ends.
     """
+    try:
+        return _load(wh, trips, reference, lookback, process, load_micros, maintain, stop_after)
+    finally:
+        wh.unstage()
+
+
+def _load(
+    wh: Warehouse,
+    trips: DataFrame,
+    reference: DataFrame | None,
+    lookback: timedelta,
+    process: str,
+    load_micros: int | None,
+    maintain: bool,
+    stop_after: str | None,
+) -> LoadResult:
     load_micros = now_micros() if load_micros is None else load_micros
     loaded_at = micros_literal(load_micros)
     wh.create()
@@ -115,7 +131,7 @@ def run_incremental_load(
     if reference is None:
         reference = wh.table("zip_city_reference")
 
-    mark = read_watermark(wh.table("etl_watermark").where(F.col("process_name") == process), lookback)
+    mark = read_watermark(wh.table("etl_watermark"), lookback, process)
     slice_rows = incremental_slice(trips, mark)
     if mark.cutoff_micros >= SENTINEL_MICROS:
         # A watermark slice is written once and read by every later step, so
@@ -140,7 +156,6 @@ def run_incremental_load(
     else:
         high = micros_literal(source_high_water(trips).select(F.unix_micros("max_event_ts")).first()[0])
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), high, loaded_at, process))
-    wh.unstage()
     if maintain:
         maintain_tables(wh, ["dim_date", "dim_zipcode", "fact_taxi_rides", "dim_city"])
     return _report(wh, mark, process)

@@ -11,10 +11,11 @@ import re
 from contextlib import contextmanager
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions import LOOKBACK, micros_literal
-from farebox.operators.dimensions import snapshot_cities, snapshot_zipcodes
+from farebox.operators.dimensions import snapshot_cities, snapshot_reference, snapshot_zipcodes, zipcode_rows
 from farebox.operators.layout import maintain_tables
 from farebox.plans.enrich import EnrichResult, run_city_enrichment
 from farebox.plans.load import LoadResult, now_micros, run_incremental_load, seed_tables
@@ -54,14 +55,24 @@ def enriched(src: SourceTables) -> tuple[Warehouse, EnrichResult]:
 
 
 @contextmanager
-def run_lock(wh: Warehouse, job: str):
+def run_lock(wh: Warehouse, job: str, stale_after: timedelta = timedelta(hours=12)):
     """Hold the job's lock for the duration of a run.
 
     The lock is a catalog table: creating it fails when it exists, so a
-    second run of the same job cannot start while the first one holds it.
+    second run of the same job cannot start while the first one holds it. It
+    records when the run started; a lock older than ``stale_after`` belongs to
+    a run that was killed and is taken over.
     """
     name = wh.name(f"{job}_run_lock")
-    wh.spark.sql(f"CREATE TABLE {name} (holder STRING) USING PARQUET")
+    create = f"CREATE TABLE {name} (holder STRING) USING PARQUET TBLPROPERTIES ('run' = '{run_id()}', 'started' = '{now_micros()}')"
+    try:
+        wh.spark.sql(create)
+    except AnalysisException:
+        properties = {row["key"]: row["value"] for row in wh.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if now_micros() - int(properties["started"]) < stale_after.total_seconds() * 1_000_000:
+            raise
+        wh.spark.sql(f"DROP TABLE {name}")
+        wh.spark.sql(create)
     try:
         yield
     finally:
@@ -75,17 +86,25 @@ def daily_job(wh: Warehouse, src: SourceTables) -> EnrichResult:
         return run_city_enrichment(wh, src.trips(), src.lookup_responses())
 
 
-def bootstrap_dimensions(wh: Warehouse, snapshot: DataFrame, load_micros: int | None = None) -> None:
+def bootstrap_dimensions(
+    wh: Warehouse, snapshot: DataFrame, load_micros: int | None = None, *, fill_reference: bool = False
+) -> None:
     """Replace dim_city and dim_zipcode from the ZIP snapshot.
 
-    The ZIPs of the old dim_zipcode are read into the new table's content,
-    which is written in full to a new version before the catalog switches;
-    a failure anywhere leaves both old tables as they were.
+    Both are written in full before either is switched; a failure anywhere
+    leaves the old tables as they were. With ``fill_reference`` the snapshot
+    also becomes the ZIP-to-city reference, through which the ZIPs are mapped,
+    so that later loads keep the cities.
     """
     loaded_at = micros_literal(now_micros() if load_micros is None else load_micros)
     zips = wh.table("dim_zipcode").select("zipcode").where("zipcode IS NOT NULL")
-    wh.replace("dim_city", snapshot_cities(snapshot, loaded_at))
-    wh.replace("dim_zipcode", snapshot_zipcodes(zips, snapshot, loaded_at))
+    contents = {"dim_city": snapshot_cities(snapshot, loaded_at)}
+    if fill_reference:
+        reference = snapshot_reference(snapshot, loaded_at)
+        contents |= {"zip_city_reference": reference, "dim_zipcode": zipcode_rows(zips, reference, loaded_at)}
+    else:
+        contents["dim_zipcode"] = snapshot_zipcodes(zips, snapshot, loaded_at)
+    wh.replace_together(contents)
     maintain_tables(wh, ["dim_city", "dim_zipcode"])
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import city_key, micros_literal, zipcode_key
+from farebox.functions import city_key, clean_text, micros_literal, zipcode_key
 from farebox.operators.backfill import landing_day_marks, replayed_rows
 from farebox.operators.dimensions import (
     city_source,
@@ -21,11 +21,12 @@ from farebox.operators.dimensions import (
     merge_dates,
     merge_zipcodes,
     snapshot_cities,
+    valid_city,
     zip_universe,
     zipcode_rows,
 )
 from farebox.operators.enrichment import latest_per_zip, missing_zips as missing_zip_rows, parse_responses
-from farebox.operators.facts import fact_rows, keyed_rides
+from farebox.operators.facts import current_rides as latest_rides, fact_rows, keyed_rides
 from farebox.operators.layout import analyze, cluster_table, fact_layout, files_per_date, recorded_stats
 from farebox.operators.marts import fct_rides, reconciliation, small_side
 from farebox.operators.quality import fact_foreign_keys
@@ -38,6 +39,7 @@ from farebox.operators.reports import (
     lookup_service_health as service_health,
     null_fare_rows as fare_missing_rows,
     null_zip_rides,
+    peak_rides_under_way as peak_rides,
     reference_drift,
     source_profile as profile,
     source_profile_approx as approx_profile,
@@ -45,7 +47,7 @@ from farebox.operators.reports import (
     unresolved_zip_rides as rides_of_unresolved_zips,
     watermark_lag,
 )
-from farebox.operators.snapshot import clean_snapshot
+from farebox.operators.snapshot import clean_snapshot, quarantined_snapshot
 from farebox.operators.trips import (
     advance_watermark,
     incremental_slice as slice_rows,
@@ -59,7 +61,7 @@ from farebox.plans.load import load_summary as load_counts
 from farebox.plans.load import now_micros, run_incremental_load, seed_tables
 from farebox.plans.marts import build_marts, publish_staging
 from farebox.plans.runs import bootstrap_dimensions, daily_job, enriched, full_load, given_warehouse
-from farebox.schemas import FACT_COLUMNS, NORMALIZED_COLUMNS
+from farebox.schemas import FACT_COLUMNS, LOOKUP_RESPONSES, NORMALIZED_COLUMNS
 from farebox.session import use_utc
 from farebox.sources.tables import SourceTables
 from farebox.sources.warehouse import FACT
@@ -189,18 +191,23 @@ def fact_slice(spark: SparkSession, folder: str) -> DataFrame:
     return fact_rows(slice_rows(src.trips(), read_watermark(src.control())), _now()).select(*FACT_COLUMNS)
 
 
+def current_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ride once, with its latest fare and the number of fares delivered for it."""
+    return latest_rides(normalize_trips(_src(spark, folder).trips()))
+
+
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """ZIP and city natural values with their surrogate keys."""
     src = _src(spark, folder)
     zips = zip_universe(normalize_trips(src.trips())).select(
         F.lit("zip").alias("kind"), F.col("zipcode").alias("natural"), zipcode_key(F.col("zipcode")).alias("surrogate")
     )
-    cities = city_source(src.zip_reference()).select(
-        F.lit("city").alias("kind"),
-        F.concat_ws("|", F.col("city_name"), F.coalesce(F.col("state_code"), F.lit(""))).alias("natural"),
-        city_key(F.col("city_name"), F.col("state_code")).alias("surrogate"),
+    # Distinct by name, not by key: two names with one key must both show.
+    city, state = clean_text(F.col("city_name")), F.coalesce(clean_text(F.col("state_code")), F.lit(""))
+    cities = src.zip_reference().where(valid_city(F.col("city_name"))).select(
+        F.lit("city").alias("kind"), F.concat_ws("|", city, state).alias("natural"), city_key(city, state).alias("surrogate")
     )
-    return zips.unionByName(cities)
+    return zips.unionByName(cities.distinct())
 
 
 def bootstrap_dim_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,8 +224,11 @@ def bootstrap_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable cleaned mappings of the ZIP snapshot."""
-    return clean_snapshot(_src(spark, folder).zip_snapshot())
+    """Usable cleaned mappings of the ZIP snapshot; the other rows go to the table zip_snapshot_quarantine."""
+    src = _src(spark, folder)
+    wh = given_warehouse(src, control=False, reference=False)
+    wh.publish("zip_snapshot_quarantine", quarantined_snapshot(src.zip_snapshot()))
+    return clean_snapshot(src.zip_snapshot())
 
 
 def zip_reference_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +252,12 @@ def lookup_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("fetch_id", "zipcode", "fetched_at", "city_name", "state_code")
 
 
+def lookup_parse_unicode(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup responses with white space of every Unicode kind, parsed like the others."""
+    responses = spark.read.schema(LOOKUP_RESPONSES).parquet(_src(spark, folder).path("zip_lookup_unicode_responses"))
+    return parse_responses(responses).select("fetch_id", "zipcode", "fetched_at", "city_name", "state_code")
+
+
 def lookup_latest_per_zip(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed latest response per ZIP."""
     return latest_per_zip(parse_responses(_src(spark, folder).lookup_responses()))
@@ -424,14 +440,19 @@ def runbook_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- marts and data tests
 
 
-def _marts(spark: SparkSession, folder: str):
+def _marts(spark: SparkSession, folder: str, run_tests: bool = False):
     wh, _ = enriched(_src(spark, folder))
-    return wh, build_marts(wh)
+    return wh, build_marts(wh, run_tests)
 
 
 def mart_build(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched ride mart (after the full model build and its tests)."""
-    return _marts(spark, folder)[1].fct_rides
+    return _marts(spark, folder, run_tests=True)[1].fct_rides
+
+
+def peak_rides_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most rides under way at once per day and pickup city, and when."""
+    return peak_rides(_marts(spark, folder)[1].fct_rides)
 
 
 def agg_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,7 +488,7 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All fourteen data tests, one row each."""
-    return _marts(spark, folder)[1].tests
+    return _marts(spark, folder, run_tests=True)[1].tests
 
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:

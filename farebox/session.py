@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -21,13 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-shared folder for staged tables and checkpoints.
 
     This is the folder the session names in ``spark.checkpoint.dir`` (or the
-    one set through ``SparkContext.setCheckpointDir``); sessions without one
-    fall back to the catalog's warehouse folder.
+    one set through ``SparkContext.setCheckpointDir``). A session on one machine
+    may go without and use the catalog's warehouse folder; on a cluster that
+    could be a folder only the driver sees, so a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 

@@ -110,10 +110,37 @@ class Warehouse:
         ``content`` may read the table itself: it is written in full to a new
         folder before the catalog switches to it.
         """
-        if table == FACT:
+        self.replace_together({table: content})
+
+    def replace_together(self, contents: dict[str, DataFrame]) -> None:
+        """Replace several unpartitioned tables, or none of them.
+
+        All contents are written before the first table is switched. If a
+        switch fails, the tables switched before it are switched back.
+        """
+        if FACT in contents:
             raise ValueError("the ride fact is published by partition; use replace_partitions")
-        folder = self._new_folder(table)
-        content.select(*TABLES[table].fieldNames()).write.mode("errorifexists").parquet(folder)
+        folders = {table: self._new_folder(table) for table in contents}
+        for table, content in contents.items():
+            content.select(*TABLES[table].fieldNames()).write.mode("errorifexists").parquet(folders[table])
+        before = {table: self.location(table) for table in contents} if len(contents) > 1 else {}
+        switched = []
+        try:
+            for table, folder in folders.items():
+                switched.append(table)
+                self._switch(table, folder)
+        except Exception:
+            for table in switched:
+                if table in before:
+                    self._switch(table, before[table])
+            raise
+
+    def location(self, table: str) -> str:
+        """The folder that holds the table's current content."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return rows.where(F.col("col_name") == "Location").select("data_type").first()[0]
+
+    def _switch(self, table: str, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(folder)}")
         self.spark.catalog.refreshTable(self.name(table))
 

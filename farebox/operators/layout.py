@@ -1,11 +1,12 @@
 """Table layout and statistics.
 
-Clustering rewrites a table so that rows with close values of several
-columns together share files, which lets Parquet min/max statistics skip
-files for filters on any of those columns. Each column is mapped to a rank
-bucket (0..2^bits-1) from approximate quantiles computed by Spark, the
-buckets' bits are interleaved into one Z-order value, and the rows are range
-partitioned and sorted by it. Rows are never changed, only moved.
+Clustering rewrites a table so that rows with close values share files, which
+lets Parquet min/max statistics skip files. Dimensions are sorted by their
+columns. The ride fact is split by ride date and, within a date, ordered by the
+Z-order value of its two ZIP keys, so that a filter on either key skips data.
+Rows are never changed, only moved. Spark sizes the files by the bytes it
+shuffled (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): small dates share
+a task, a busy date is split over several.
 
 Statistics are recorded in the catalog with ``ANALYZE TABLE``, which the
 planner uses for broadcast and join decisions.
@@ -18,13 +19,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from farebox.sources.warehouse import FACT, FACT_PARTITION, NULL_PARTITION, Warehouse
+from farebox.sources.warehouse import FACT, FACT_PARTITION, Warehouse, ride_date_key
 
-# Columns each warehouse table is clustered on.
-CLUSTER_COLUMNS = {
-    "fact_taxi_rides": ["pickup_date_key", "pickup_zipcode_key", "dropoff_zipcode_key"],
+# Columns each dimension is sorted by.
+SORT_COLUMNS = {
     "dim_date": ["date_key"],
     "dim_zipcode": ["zipcode", "city_key"],
     "dim_city": ["city_name", "state_code"],
@@ -32,135 +31,39 @@ CLUSTER_COLUMNS = {
 BITS = 8
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """An order-preserving numeric form of a column (strings: their first 7 bytes)."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, NumericType):
-        return F.col(name).cast("double")
-    if isinstance(dtype, StringType):
-        head = F.rpad(F.substring(F.hex(F.coalesce(F.col(name), F.lit(""))), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+def zip_order(bits: int = BITS) -> Column:
+    """Z-order value of the fact's two ZIP keys: the interleaved top bits of each.
 
-
-def z_value(df: DataFrame, columns: Sequence[str], bits: int = BITS, rel_error: float = 0.001) -> Column:
-    """Z-order value of ``columns``: interleaved bits of each column's quantile bucket."""
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    ordinals = {c: _ordinal(df, c) for c in columns}
-    with_ord = df.select(*[ordinals[c].alias(f"__o{i}") for i, c in enumerate(columns)])
-    bounds = with_ord.approxQuantile([f"__o{i}" for i in range(len(columns))], probs, rel_error)
-    buckets = []
-    for i, c in enumerate(columns):
-        cuts = sorted(set(b for b in bounds[i] if b is not None))
-        cut_array = F.array(*[F.lit(float(b)) for b in cuts]) if cuts else F.array().cast("array<double>")
-        value = F.coalesce(ordinals[c], F.lit(float("-inf")))
-        buckets.append(F.size(F.filter(cut_array, lambda b: b < value)).cast("bigint"))
-    return interleave(buckets, bits)
-
-
-def cluster(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
-    """``df`` range partitioned into ``files`` parts by Z-order and sorted within each."""
-    z = z_value(df, columns)
-    return df.withColumn("__z", z).repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
-
-
-def files_for(df: DataFrame, rows_per_file: int = 5_000_000) -> int:
-    return max(1, -(-df.count() // rows_per_file))
-
-
-def hashed_bucket(key: Column, bits: int = BITS) -> Column:
-    """Top ``bits`` bits of a non-negative 63-bit hash key (uniform, so no sampling)."""
-    return F.shiftright(F.coalesce(key, F.lit(0)).cast("bigint"), 63 - bits)
-
-
-def fact_z(bits: int = BITS) -> Column:
-    """Z-order value of the fact's two ZIP keys (both uniform hash keys)."""
-    buckets = [hashed_bucket(F.col("pickup_zipcode_key"), bits), hashed_bucket(F.col("dropoff_zipcode_key"), bits)]
-    return interleave(buckets, bits)
-
-
-def interleave(buckets: Sequence[Column], bits: int) -> Column:
+    The keys are uniform non-negative 63-bit hashes, so their top bits split
+    the rides evenly without sampling.
+    """
+    keys = ("pickup_zipcode_key", "dropoff_zipcode_key")
     z = F.lit(0).cast("bigint")
-    for i, bucket in enumerate(buckets):
+    for i, key in enumerate(keys):
+        bucket = F.shiftright(F.coalesce(F.col(key), F.lit(0)).cast("bigint"), 63 - bits)
         for bit in range(bits):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)), bit * len(buckets) + i))
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)), bit * len(keys) + i))
     return z
 
 
-# Target rows per fact file (about 100-200 MB of Parquet) and the most
-# write tasks one publication may use.
-ROWS_PER_FILE = 2_000_000
-MAX_WRITE_TASKS = 100_000
-
-
-def files_per_date(largest_date_rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
-    return max(1, -(-int(largest_date_rows) // rows_per_file))
-
-
-def fact_layout(rows: DataFrame, dates: int, files: int = 1) -> DataFrame:
-    """Ride rows arranged for a date-partitioned write.
-
-    Each pickup date is spread over ``files`` write tasks by a hash of the
-    ride key, so a busy date is written by several tasks in parallel and no
-    file grows past the target size; the shuffle has one task per (date,
-    file) pair, or (when each date fits one file) as many tasks as the
-    cluster runs at once. Each file is sorted by the Z-order value of the two ZIP keys,
-    so row-group statistics skip data for filters on either key.
-    """
-    spread = F.pmod(F.xxhash64(F.col("ride_key")), F.lit(files))
-    tasks = max(1, min(dates * files, MAX_WRITE_TASKS))
-    if files == 1:
-        # Every date fits one file: several dates may share a task, up to
-        # two tasks per core of the cluster.
-        tasks = min(tasks, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+def fact_layout(rides: DataFrame) -> DataFrame:
+    """Rides with their partition column, arranged for ``Warehouse.replace_partitions``."""
+    date = ride_date_key(F.col("pickup_date_key"), F.col("dropoff_date_key"))
     return (
-        rows.withColumn("__z", fact_z())
-        .repartition(tasks, F.col(FACT_PARTITION), spread)
+        rides.withColumn(FACT_PARTITION, date)
+        .withColumn("__z", zip_order())
+        .hint("rebalance", F.col(FACT_PARTITION))
         .sortWithinPartitions(FACT_PARTITION, "__z")
         .drop("__z")
     )
 
 
-def largest_partition_rows(partitions: DataFrame) -> int:
-    """Rows of the largest pickup-date partition (a metadata-only count per partition)."""
-    return partitions.groupBy(FACT_PARTITION).count().agg(F.max("count")).first()[0] or 0
-
-
-def fact_layout_for(existing: DataFrame, rows: DataFrame, dates: int, new_rows_max: int) -> DataFrame:
-    """``fact_layout`` sized for partitions that hold ``existing`` plus up to ``new_rows_max`` new rows."""
-    return fact_layout(rows, dates, files_per_date(largest_partition_rows(existing) + new_rows_max))
-
-
-def cluster_table(wh: Warehouse, table: str, partitions: Sequence[int | None] | None = None) -> None:
-    """Rewrite one warehouse table clustered on its columns (same rows).
-
-    For the ride fact the given date partitions (all when ``partitions`` is
-    None) are rewritten, each clustered on the two ZIP keys.
-    """
-    columns = CLUSTER_COLUMNS[table]
-    if table != FACT:
-        content = wh.table(table)
-        files = files_for(content)
-        if files == 1:
-            # One file: a plain sort on the columns already gives each row
-            # group tight min/max ranges; no quantiles are needed.
-            wh.replace(table, content.coalesce(1).sortWithinPartitions(*columns))
-        else:
-            wh.replace(table, cluster(content, columns, files))
-        return
-    if partitions is None:
-        partitions = fact_partition_keys(wh)
-    if partitions:
-        existing = wh.fact_partitions(partitions)
-        wh.replace_partitions(fact_layout_for(existing, existing, len(partitions), 0), partitions)
-
-
-def fact_partition_keys(wh: Warehouse) -> list[int | None]:
-    keys = []
-    for name in wh.partitions(FACT):
-        value = name.split("=", 1)[1]
-        keys.append(None if value == NULL_PARTITION else int(value))
-    return keys
+def cluster_table(wh: Warehouse, table: str) -> None:
+    """Rewrite one warehouse table clustered on its columns (same rows)."""
+    if table == FACT:
+        wh.replace_partitions(fact_layout(wh.table(FACT)), wh.fact_partition_keys())
+    else:
+        wh.replace(table, wh.table(table).orderBy(*SORT_COLUMNS[table]))
 
 
 _STATS = re.compile(r"(\d+) bytes(?:, (\d+) rows)?")
@@ -168,14 +71,14 @@ _STATS = re.compile(r"(\d+) bytes(?:, (\d+) rows)?")
 
 def analyze(wh: Warehouse, table: str) -> None:
     """Record size and row count of a table in the catalog."""
-    wh.spark.sql(f"ANALYZE TABLE {wh.name(table)} COMPUTE STATISTICS")
+    wh.spark.sql(f"ANALYZE TABLE {wh.stored_table(table)} COMPUTE STATISTICS")
 
 
 def recorded_stats(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
     """table_name, row_count and size_in_bytes as the catalog records them."""
     rows = []
     for table in tables:
-        info = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name(table)}").where(F.col("col_name") == "Statistics")
+        info = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {wh.stored_table(table)}").where(F.col("col_name") == "Statistics")
         text = info.select("data_type").first()
         size = count = None
         if text is not None:

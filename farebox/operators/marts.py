@@ -1,4 +1,4 @@
-"""Staging views, the enriched ride mart and its daily and monthly city aggregates.
+"""The enriched ride mart and its daily and monthly city aggregates.
 
 The mart joins each ride to small dimensions (ZIPs, cities, dates: their
 sizes follow the ZIP and calendar domains, not the ride count). Each
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from farebox.functions import trip_duration_seconds
 from farebox.functions.arithmetic import div_half_up
 from farebox.operators.reports import one_row
-from farebox.schemas import FACT_COLUMNS
 
 # Largest dimension (rows) that is shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -30,36 +29,6 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-# ---------------------------------------------------------------- staging views
-
-
-def stg_rides(fact: DataFrame) -> DataFrame:
-    """The ride fact's business columns, unchanged (the audit column is left out)."""
-    return fact.select(*FACT_COLUMNS)
-
-
-def stg_cities(dim_city: DataFrame) -> DataFrame:
-    return dim_city.select("city_key", "city_name", "state_code")
-
-
-def stg_zipcodes(dim_zipcode: DataFrame) -> DataFrame:
-    return dim_zipcode.select("zipcode_key", "zipcode", "city_key")
-
-
-def stg_dates(dim_date: DataFrame) -> DataFrame:
-    return dim_date.select(
-        "date_key",
-        "full_date",
-        "year_num",
-        "quarter_num",
-        "month_num",
-        "day_of_month",
-        "day_of_week",
-        "day_name",
-        "week_of_year",
-    )
-
-
 # ---------------------------------------------------------------- ride mart
 
 
@@ -153,6 +122,28 @@ def agg_monthly(fct: DataFrame) -> DataFrame:
     return fct.groupBy("pickup_year", "pickup_month", "pickup_city", "pickup_state").agg(*ride_measures())
 
 
+def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily city figures that were added, removed or changed between two aggregates.
+
+    Both sides hold one row per group. They are stacked and grouped once, so null
+    group values meet like any other.
+    """
+    group = ["pickup_date", "pickup_city", "pickup_state"]
+    figures = F.struct("ride_count", "total_fare")
+    old = before.select(*group, figures.alias("old"), F.lit(None).cast(after.select(figures).schema[0].dataType).alias("new"))
+    new = after.select(*group, F.lit(None).cast(before.select(figures).schema[0].dataType).alias("old"), figures.alias("new"))
+    sides = old.unionByName(new).groupBy(*group).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *group,
+        change.alias("change"),
+        F.col("old.ride_count").alias("old_ride_count"),
+        F.col("new.ride_count").alias("new_ride_count"),
+        F.col("old.total_fare").alias("old_total_fare"),
+        F.col("new.total_fare").alias("new_total_fare"),
+    )
+
+
 def reconciliation(fact: DataFrame, fct: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Ride count and fare total of the fact, the mart and both aggregates side by side."""
     dec = "decimal(22,2)"

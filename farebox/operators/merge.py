@@ -63,10 +63,6 @@ class Insert:
     condition: Column | None = None
 
 
-class MergeConflictError(RuntimeError):
-    pass
-
-
 def _key_condition(keys: Sequence[str], null_safe: bool) -> Column:
     parts = [t(k).eqNullSafe(s(k)) if null_safe else t(k) == s(k) for k in keys]
     return reduce(lambda a, b: a & b, parts)

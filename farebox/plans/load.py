@@ -13,7 +13,7 @@ source is scanned once; every later step reads the same slice, and the
 new high-water mark is taken from the slice itself (every row outside the
 slice lies at or before the cutoff, so the slice's maximum is the source's
 maximum whenever the slice is not empty). The ride upsert reads and rewrites
-only the fact partitions (pickup dates) the slice touches.
+only the fact partitions (ride dates) the slice touches.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from farebox.functions import LOOKBACK, PROCESS_NAME, SENTINEL_MICROS, date_key, micros_literal
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, seed_unknown_city, zip_universe, zipcode_rows
 from farebox.operators.facts import fact_rows, merge_rides
-from farebox.operators.layout import fact_layout_for, maintain_tables
+from farebox.operators.layout import fact_layout, maintain_tables
 from farebox.operators.reports import table_counts_row
 from farebox.operators.trips import (
     Watermark,
@@ -37,7 +37,7 @@ from farebox.operators.trips import (
     seed_watermark,
     source_high_water,
 )
-from farebox.sources.warehouse import Warehouse
+from farebox.sources.warehouse import FACT_PARTITION, Warehouse, ride_date_key
 
 
 def now_micros() -> int:
@@ -48,32 +48,29 @@ def now_micros() -> int:
 @dataclass(frozen=True)
 class SliceProfile:
     """What the driver needs to know about a slice: its high-water mark and
-    the fact partitions (pickup date keys) its rides touch."""
+    the fact partitions (ride date keys) its rides touch."""
 
     high_water_micros: int | None
     touched_dates: list[int | None]
-    largest_date_rides: int = 0
 
 
 def profile_slice(slice_rows: DataFrame) -> SliceProfile:
-    """One aggregation over the slice, grouped by pickup date key.
+    """One aggregation over the slice, grouped by ride date key.
 
-    The result has one row per pickup date (a bounded, small set), so it is
+    The result has one row per ride date (a bounded, small set), so it is
     collected to the driver.
     """
     rows = (
-        slice_rows.groupBy(date_key(F.col("pickup_ts")).alias("pickup_date_key"))
+        slice_rows.groupBy(ride_date_key(date_key(F.col("pickup_ts")), date_key(F.col("dropoff_ts"))).alias(FACT_PARTITION))
         .agg(
             F.max(F.unix_micros("event_ts")).alias("high"),
             F.max((~F.col("raw_fare_missing")).cast("int")).alias("has_ride"),
-            F.sum((~F.col("raw_fare_missing")).cast("int")).alias("rides"),
         )
         .collect()
     )
     highs = [r["high"] for r in rows if r["high"] is not None]
-    touched = sorted((r["pickup_date_key"] for r in rows if r["has_ride"] == 1), key=lambda k: (k is not None, k))
-    largest = max((r["rides"] or 0 for r in rows), default=0)
-    return SliceProfile(max(highs) if highs else None, touched, largest)
+    touched = sorted((r[FACT_PARTITION] for r in rows if r["has_ride"] == 1), key=lambda k: (k is not None, k))
+    return SliceProfile(max(highs) if highs else None, touched)
 
 
 @dataclass
@@ -147,7 +144,7 @@ def _load(
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), new_zips).drop("action"))
     if stop_after == "dim_zipcode":
         return _report(wh, mark, process)
-    upsert_rides(wh, slice_rows, loaded_at, profile.touched_dates, profile.largest_date_rides)
+    upsert_rides(wh, slice_rows, loaded_at, profile.touched_dates)
     if stop_after == "fact_taxi_rides":
         return _report(wh, mark, process)
 
@@ -161,18 +158,16 @@ def _load(
     return _report(wh, mark, process)
 
 
-def upsert_rides(
-    wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touched: list[int | None], largest_date_rides: int = 0
-) -> None:
+def upsert_rides(wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touched: list[int | None]) -> None:
     """Merge a slice's rides into the ride fact, rewriting only the touched partitions.
 
-    A ride key hashes the pickup time, so a matching ride always lies in the
-    partition of its own pickup date: only the partitions of the slice's
-    pickup dates are read, merged and swapped.
+    A ride key hashes both times, so a matching ride always lies in the
+    partition of its own ride date: only the partitions of the slice's ride
+    dates are read, merged and replaced.
     """
-    existing = wh.fact_partitions(touched)
+    existing = wh.fact_partitions(touched).drop(FACT_PARTITION)
     merged = merge_rides(existing, fact_rows(slice_rows, loaded_at)).drop("action")
-    wh.replace_partitions(fact_layout_for(existing, merged, len(touched), largest_date_rides), touched)
+    wh.replace_partitions(fact_layout(merged), touched)
 
 
 def seed_tables(wh: Warehouse, loaded_at: Column, process: str = PROCESS_NAME) -> None:

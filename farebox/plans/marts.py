@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farebox.operators.marts import agg_daily, agg_monthly, fct_rides
+from farebox.operators.marts import agg_daily, agg_monthly, fct_rides, restated_figures
 from farebox.operators.quality import suite
 from farebox.sources.warehouse import Warehouse
 
@@ -83,3 +83,9 @@ def build_marts(wh: Warehouse, run_tests: bool = True) -> Marts:
     if run_tests:
         tests = wh.spark.createDataFrame(tests.collect(), tests.schema)
     return Marts(stg, fct, daily, monthly, tests)
+
+
+def restate_marts(wh: Warehouse) -> DataFrame:
+    """Build the marts anew; returns the published daily figures this changes."""
+    before = wh.spark.read.parquet(wh.location(AGG_DAILY))
+    return restated_figures(before, build_marts(wh, run_tests=False).daily)

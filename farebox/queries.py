@@ -27,7 +27,7 @@ from farebox.operators.dimensions import (
 )
 from farebox.operators.enrichment import latest_per_zip, missing_zips as missing_zip_rows, parse_responses
 from farebox.operators.facts import current_rides as latest_rides, fact_rows, keyed_rides
-from farebox.operators.layout import analyze, cluster_table, fact_layout, files_per_date, recorded_stats
+from farebox.operators.layout import analyze, cluster_table, fact_layout, recorded_stats
 from farebox.operators.marts import fct_rides, reconciliation, small_side
 from farebox.operators.quality import fact_foreign_keys
 from farebox.operators.reports import (
@@ -58,7 +58,7 @@ from farebox.operators.trips import (
 )
 from farebox.plans.enrich import run_city_enrichment, summary_frame, updated_reference
 from farebox.plans.load import load_summary as load_counts
-from farebox.plans.load import now_micros, run_incremental_load, seed_tables
+from farebox.plans.load import now_micros, profile_slice, run_incremental_load, seed_tables
 from farebox.plans.marts import build_marts, publish_staging
 from farebox.plans.runs import bootstrap_dimensions, daily_job, enriched, full_load, given_warehouse
 from farebox.schemas import FACT_COLUMNS, LOOKUP_RESPONSES, NORMALIZED_COLUMNS
@@ -371,11 +371,7 @@ def backfill_warehouse(src: SourceTables):
     wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(rows, loaded_at)).drop("action"))
     zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
-    facts = fact_rows(rows, loaded_at)
-    per_date = facts.groupBy("pickup_date_key").count().collect()
-    touched = [r[0] for r in per_date]
-    largest = max((r[1] for r in per_date), default=0)
-    wh.replace_partitions(fact_layout(facts, len(touched), files_per_date(largest)), touched)
+    wh.replace_partitions(fact_layout(fact_rows(rows, loaded_at)), profile_slice(rows).touched_dates)
     final = marks.agg(F.max(F.unix_micros("watermark_after"))).first()[0]
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), micros_literal(final), loaded_at))
     return wh, marks

@@ -7,12 +7,11 @@ pointed at it afterwards, which is a single metadata operation.
 
 * Unpartitioned tables (control table, reference, dimensions) are replaced
   whole: ``ALTER TABLE ... SET LOCATION`` swaps the version.
-* The ride fact is partitioned by ``pickup_date_key``. A merge rewrites only
-  the partitions it touches, each into a fresh folder, and swaps them one by
-  one with ``ALTER TABLE ... PARTITION (...) SET LOCATION``. A run that stops
-  between two swaps leaves every partition either old or new, never half
-  written; since every merge is keyed and idempotent, running the job again
-  finishes the work.
+* The ride fact is a view over a partitioned table, one partition per ride date
+  (the pickup date, or the dropoff date of a ride without pickup time). A merge
+  writes only the partitions it touches. They and the folders of all other
+  partitions are registered under a new table, and the view then switches to
+  it, so a reader sees the fact before or after a load and never a mixture.
 
 Old version folders stay on storage (they are what readers of the previous
 version still use); removing them is an operations decision.
@@ -21,9 +20,11 @@ version still use); removing them is an operations decision.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,15 +41,24 @@ TABLES: dict[str, StructType] = {
     "fact_taxi_rides": schemas.FACT_TAXI_RIDES,
 }
 FACT = "fact_taxi_rides"
-FACT_PARTITION = "pickup_date_key"
+FACT_PARTITION = "ride_date_key"
 # Hive's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def ride_date_key(pickup: Column, dropoff: Column) -> Column:
+    """The fact partition of a ride with these date keys; null without either time."""
+    return F.coalesce(pickup, dropoff)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 class Warehouse:
     """The tables of one warehouse namespace, rooted at a shared folder.
 
@@ -92,13 +102,13 @@ class Warehouse:
         for table, schema in TABLES.items():
             if self.exists(table):
                 continue
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            partitioned = f" PARTITIONED BY ({FACT_PARTITION})" if table == FACT else ""
-            folder = self._new_folder(table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING PARQUET"
-                f"{partitioned} LOCATION {_sql_string(folder)}"
-            )
+            if table == FACT:
+                self._switch_fact(self._new_fact_table())
+            else:
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_columns(schema)}) USING PARQUET"
+                    f" LOCATION {_sql_string(self._new_folder(table))}"
+                )
             created.append(table)
         return created
 
@@ -188,47 +198,70 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS SELECT {cols} FROM {self.name(table)}")
         return self.spark.table(self.name(view))
 
-    def partitions(self, table: str = FACT) -> set[str]:
-        """Partition folder names ('pickup_date_key=20250101') the catalog lists."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return {r[0] for r in rows}
+    # ------------------------------------------------------------ ride fact
+
+    def stored_table(self, table: str) -> str:
+        """Catalog name of the table that holds the files (the fact itself is a view)."""
+        return self._fact_property("files") if table == FACT else self.name(table)
+
+    def _fact_property(self, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(FACT)}").collect()
+        return next((row["value"] for row in rows if row["key"] == key), None)
+
+    def _new_fact_table(self) -> str:
+        version = re.sub(r"\W", "_", f"{self._run}_{next(self._versions):04d}").lower()
+        name = f"{self.name(FACT)}_{version}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({_columns(TABLES[FACT])}, `{FACT_PARTITION}` int) USING PARQUET"
+            f" PARTITIONED BY ({FACT_PARTITION}) LOCATION {_sql_string(self._new_folder(FACT))}"
+        )
+        return name
 
-    def replace_partitions(self, content: DataFrame, keys: Iterable[int | None], table: str = FACT) -> None:
-        """Replace the listed partitions of the ride fact with ``content``.
+    def _switch_fact(self, files: str, previous: str | None = None) -> None:
+        properties = f"'files' = '{files}'" + (f", 'previous' = '{previous}'" if previous else "")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(FACT)} TBLPROPERTIES ({properties}) AS SELECT * FROM {files}"
+        )
+
+    def replace_partitions(self, content: DataFrame, keys: Iterable[int | None]) -> None:
+        """Replace the listed partitions of the ride fact with ``content``, all at once.
 
         ``content`` holds the complete new rows of exactly those partitions
-        (it may read them), already laid out as its files should be (see
-        ``farebox.operators.layout.fact_layout``). It is written once,
-        partitioned, to a new folder; then each partition is swapped (or
-        added) in the catalog. Partitions not listed are not touched and not
-        read.
+        (it may read them), laid out by ``farebox.operators.layout.fact_layout``.
+        Other partitions keep their files, which are neither read nor copied.
+        The catalog keeps the version before this one for its readers and
+        forgets the one before that.
         """
-        keys = list(keys)
-        if not keys:
+        names = {f"{FACT_PARTITION}={NULL_PARTITION if key is None else int(key)}" for key in keys}
+        if not names:
             return
-        folder = self._new_folder(table)
-        rows = content.select(*TABLES[table].fieldNames())
+        folder = self._new_folder(FACT)
+        rows = content.select(*TABLES[FACT].fieldNames(), FACT_PARTITION)
         rows.write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(folder)
-        existing = self.partitions(table)
-        added = []
-        for key in keys:
-            text = NULL_PARTITION if key is None else str(int(key))
-            spec = f"{FACT_PARTITION}=" + ("NULL" if key is None else str(int(key)))
-            location = _sql_string(f"{folder}/{FACT_PARTITION}={text}")
-            if f"{FACT_PARTITION}={text}" in existing:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION {location}")
-            else:
-                added.append(f"PARTITION ({spec}) LOCATION {location}")
-        # New partitions are registered in one catalog call.
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD " + " ".join(added))
-        self.spark.catalog.refreshTable(self.name(table))
+
+        current, outdated = self.stored_table(FACT), self._fact_property("previous")
+        held = {unquote(path).rpartition("/")[0] for path in self.spark.table(current).inputFiles()}
+        folders = {path.rpartition("/")[2]: path for path in held} | {name: f"{folder}/{name}" for name in names}
+        specs = [
+            f"PARTITION ({name.replace(NULL_PARTITION, 'NULL')}) LOCATION {_sql_string(path)}"
+            for name, path in sorted(folders.items())
+        ]
+        files = self._new_fact_table()
+        self.spark.sql(f"ALTER TABLE {files} ADD " + " ".join(specs))
+        self._switch_fact(files, current)
+        if outdated:
+            self.spark.sql(f"DROP TABLE IF EXISTS {outdated}")
 
     def fact_partitions(self, keys: Iterable[int | None]) -> DataFrame:
-        """The ride fact restricted to the given pickup_date_key partitions (pruned scan)."""
+        """The rides of the given partitions, with their partition column (pruned scan)."""
         keys = list(keys)
         values = [k for k in keys if k is not None]
         cond = F.col(FACT_PARTITION).isin(values) if values else F.lit(False)
         if None in keys:
             cond = cond | F.col(FACT_PARTITION).isNull()
-        return self.table(FACT).where(cond)
+        return self.spark.table(self.name(FACT)).where(cond)
+
+    def fact_partition_keys(self) -> list[int | None]:
+        """The ride dates that the fact holds."""
+        names = (row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.stored_table(FACT)}").collect())
+        return [None if name in (NULL_PARTITION, "null") else int(name) for name in names]

@@ -11,11 +11,11 @@ merge is keyed, a batch replayed after a failure changes nothing.
 No row is dropped for lateness: the stream's own progress, not event time,
 decides what is new.
 
-Optionally the job keeps a daily per-city aggregate current: the rides a
-batch newly inserts are aggregated per (pickup date, city, state) into
-additive measures (count, fare sum, duration sum and count) which are added
-to a state table, touching only the groups of that batch. Averages are
-derived from the sums when the table is read, so they equal the batch
+Optionally the job keeps a daily per-city aggregate current. Its state holds
+additive measures (count, fare sum, duration sum and count) per ride date,
+pickup date, city and state. After a batch the rows of the touched ride dates
+are computed anew from the stored rides, which reads only those partitions.
+The published figures are summed from the state, so they equal the batch
 aggregate over the whole fact.
 """
 
@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas
-from farebox.functions import date_key, micros_literal, trip_duration_seconds
+from farebox.functions import micros_literal, trip_duration_seconds
 from farebox.functions.arithmetic import div_half_up
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, zip_universe, zipcode_rows
 from farebox.operators.marts import small_side, zip_cities
 from farebox.operators.trips import normalize_trips
 from farebox.plans.load import now_micros, profile_slice, seed_tables, upsert_rides
-from farebox.sources.warehouse import Warehouse
+from farebox.sources.warehouse import FACT_PARTITION, Warehouse
 
 DAILY_STATE = "agg_rides_daily_by_city_state"
 GROUP = ["pickup_date", "pickup_city", "pickup_state"]
@@ -66,7 +66,7 @@ def _state_table(wh: Warehouse) -> DataFrame:
         return wh.spark.table(wh.name(DAILY_STATE))
     return wh.spark.createDataFrame(
         [],
-        "pickup_date date, pickup_city string, pickup_state string, ride_count bigint, "
+        f"{FACT_PARTITION} int, pickup_date date, pickup_city string, pickup_state string, ride_count bigint, "
         "fare_sum decimal(38,2), duration_sum decimal(38,0), duration_count bigint",
     )
 
@@ -93,12 +93,12 @@ class BatchMerger:
         zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
         wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
         if profile.touched_dates:
-            upsert_rides(wh, rows, loaded_at, profile.touched_dates, profile.largest_date_rides)
+            upsert_rides(wh, rows, loaded_at, profile.touched_dates)
             if self.daily:
                 self.refresh_daily(profile.touched_dates)
 
     def refresh_daily(self, touched: list[int | None]) -> None:
-        """Recompute the groups of the given pickup dates from the stored rides.
+        """Recompute the state of the given ride dates from the stored rides.
 
         Nothing is added to earlier sums, so a batch that is run again after
         a stop anywhere leaves the same figures.
@@ -112,14 +112,14 @@ class BatchMerger:
             dates, stored["pickup_date_key"] == dates["__d"], "left"
         )
         seconds = trip_duration_seconds(F.col("pickup_ts"), F.col("dropoff_ts"))
-        fresh = rides.groupBy(*GROUP).agg(
+        fresh = rides.groupBy(FACT_PARTITION, *GROUP).agg(
             F.count(F.lit(1)).alias("ride_count"),
             F.sum(F.col("fare_amount").cast("decimal(38,2)")).alias("fare_sum"),
             F.sum(seconds.cast("decimal(38,0)")).alias("duration_sum"),
             F.count(seconds).alias("duration_count"),
         )
         state = _state_table(wh)
-        key = F.coalesce(date_key(F.col("pickup_date")), F.lit(-1))
+        key = F.coalesce(F.col(FACT_PARTITION), F.lit(-1))
         kept = state.where(~key.isin([-1 if k is None else k for k in touched]))
         wh.publish(DAILY_STATE, kept.unionByName(fresh))
 
@@ -151,13 +151,15 @@ def daily_city_metrics(state: DataFrame) -> DataFrame:
     half up; avg_trip_seconds the duration mean rounded half up. Both come
     from exact integer arithmetic on the sums.
     """
+    sums = ("ride_count", "fare_sum", "duration_sum", "duration_count")
+    totals = state.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in sums])
     cents = (F.col("fare_sum") * F.lit(100)).cast("decimal(38,0)")
     micro_units = div_half_up(cents * F.lit(10_000), F.col("ride_count"))
     avg_fare = (div_half_up(micro_units, F.lit(10_000)) / F.lit(100)).cast("decimal(13,2)")
     avg_seconds = F.when(
         F.col("duration_count") > 0, div_half_up(F.col("duration_sum"), F.col("duration_count")).cast("double")
     )
-    return state.select(
+    return totals.select(
         *GROUP,
         F.col("ride_count"),
         F.col("fare_sum").cast("decimal(22,2)").alias("total_fare"),

@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox import queries, schemas
 from farebox.operators.dimensions import snapshot_cities
 from farebox.operators.facts import current_rides
+from farebox.operators.marts import restated_figures
 from farebox.operators.reports import peak_rides_under_way
 from farebox.operators.trips import normalize_trips
 from farebox.plans.load import run_incremental_load
@@ -112,6 +114,72 @@ def test_daily_figures_survive_a_stop_after_the_ride_write(spark, monkeypatch):
     assert staged(wh) == []
 
 
+def fact_folders(wh):
+    """The folder of each ride date's files."""
+    paths = (path.rpartition("/")[0] for path in wh.table("fact_taxi_rides").inputFiles())
+    return {path.rpartition("=")[2]: path for path in paths}
+
+
+def test_ride_without_pickup_time_rewrites_only_its_own_date(spark):
+    wh = scratch_warehouse(spark)
+    first, second = trip(10, 8), trip(11, 8)
+    run_incremental_load(wh, spark.createDataFrame([(None, *first[1:]), (None, *second[1:])], schemas.TRIPS), maintain=False)
+    before = fact_folders(wh)
+    again = spark.createDataFrame([(None, *second[1:]), (None, *trip(11, 9)[1:])], schemas.TRIPS)
+    run_incremental_load(wh, again, maintain=False)
+    after = fact_folders(wh)
+    assert set(before) == set(after) == {"20250310", "20250311"}
+    assert before["20250310"] == after["20250310"] and before["20250311"] != after["20250311"]
+    assert wh.table("fact_taxi_rides").count() == 3
+
+
+def test_stop_while_rides_are_published_leaves_the_old_rides(spark, monkeypatch):
+    wh = scratch_warehouse(spark)
+    run_incremental_load(wh, spark.createDataFrame([trip(10, 8), trip(11, 8)], schemas.TRIPS), maintain=False)
+    before = sorted(wh.table("fact_taxi_rides").collect())
+    more = spark.createDataFrame([trip(10, 9), trip(11, 9), trip(12, 9)], schemas.TRIPS)
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_switch_fact", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            run_incremental_load(wh, more, maintain=False)
+    assert sorted(wh.table("fact_taxi_rides").collect()) == before
+    run_incremental_load(wh, more, maintain=False)
+    assert wh.table("fact_taxi_rides").count() == 5
+
+
+def test_busy_date_is_split_over_files(spark):
+    wh = scratch_warehouse(spark)
+    start = datetime(2025, 3, 10, tzinfo=UTC)
+    busy = [(start + timedelta(seconds=k), start + timedelta(seconds=k + 60), 1.0, 5.0, 7001, 7002, start) for k in range(20_000)]
+    trips = spark.createDataFrame([*busy, trip(12, 8)], schemas.TRIPS)
+    sizes = {"advisoryPartitionSizeInBytes": "64k", "coalescePartitions.minPartitionSize": "16k"}
+    for name, size in sizes.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", size)
+    try:
+        run_incremental_load(wh, trips, maintain=False)
+    finally:
+        for name in sizes:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    files = Counter(path.rpartition("/")[0].rpartition("=")[2] for path in wh.table("fact_taxi_rides").inputFiles())
+    assert files["20250310"] > 1 and files["20250312"] == 1
+    assert wh.table("fact_taxi_rides").select("ride_key").distinct().count() == 20_001
+
+
+def test_restated_figures_name_each_change(spark):
+    day = datetime(2025, 3, 10).date()
+    columns = "pickup_date date, pickup_city string, pickup_state string, ride_count bigint, total_fare decimal(22,2)"
+    before = [(day, "A", "NY", 2, 9), (day, None, None, 3, 8), (None, "B", "NY", 1, 1), (day, "C", None, 1, None)]
+    after = [(day, "A", "NY", 2, 9), (day, None, None, 1, 2), (None, "D", "NY", 4, 7), (day, "C", None, 1, 5)]
+    tables = [spark.createDataFrame([(*row[:4], row[4] and Decimal(row[4])) for row in rows], columns) for rows in (before, after)]
+    found = {tuple(row)[:4]: tuple(row)[4:] for row in restated_figures(*tables).collect()}
+    assert found == {
+        (day, None, None, "changed"): (3, 1, 8, 2),
+        (None, "B", "NY", "removed"): (1, None, 1, None),
+        (None, "D", "NY", "added"): (None, 4, None, 7),
+        (day, "C", None, "changed"): (1, 1, None, 5),
+    }
+
+
 def test_latest_fare_counts(spark):
     landed = [datetime(2025, 4, k, tzinfo=UTC) for k in range(1, 5)]
     rows = [trip(10, 8, 5.0, landed=landed[0]), trip(10, 8, 6.004, landed=landed[1]), trip(10, 8, 5.5, landed=landed[1]), trip(10, 8, None, landed=landed[2])]

@@ -57,10 +57,11 @@ class Encoder:
 
     Natural text repeats its words, and the tokenizer spends nearly all its
     time on merging their letters. Each word is therefore encoded once and
-    looked up afterwards; at most ``most_words`` are kept in memory.
+    looked up afterwards. At most ``most_words`` are kept, about 200 bytes each,
+    since a worker keeps its encoder from one job to the next.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -112,8 +112,8 @@ def cut_into_pieces(documents: DataFrame, capacity: int, vocabulary: str | None
         encoder, chunk, seen = shared_encoder(path), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = as_uint32(encoder.encode(text) + _END)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = as_uint32(encoder.encode(text.as_py()) + _END)
                 total = len(ids) // 4
                 start = 0
                 for piece, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):

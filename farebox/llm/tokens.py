@@ -26,7 +26,9 @@ def vocabulary_path(path: str | None = None) -> str:
 
 # Runs of Latin letters, of ASCII digits and signs, and single line breaks. Without
 # an apostrophe, which may join a sign and letters, a new token starts at each.
-_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-@\[-`{-~]+|\n(?!\s)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PARTS = re.compile(rf"[{_LETTERS}]+|[!-&(-@\[-`{{-~]+|\n(?!\s)")
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
 
 
 class _Words(dict):
@@ -60,7 +62,7 @@ class Encoder:
     looked up afterwards; at most ``most_words`` are kept in memory.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -69,8 +71,14 @@ class Encoder:
             raise ValueError(f"{path}: ids must fit two bytes")
         self.tokenizer.encode_special_tokens = True
         self.words = _Words(self._encode, most_words, " ", _Words(self._encode, most_words // 4, ""))
+        # How the vocabulary spells the space and each letter.
+        letters = filter(_WORD.fullmatch, map(chr, range(ord("ɏ") + 1)))
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = str.maketrans({letter: spell(letter)[0][0] for letter in [" ", *letters]})
 
     def _encode(self, text: str) -> bytes:
+        if _WORD.fullmatch(text):  # one unit for the tokenizer: merging its letters is all there is to do
+            return array("H", [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]).tobytes()
         return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:

@@ -24,6 +24,9 @@ RULES = [
 # Second-level names that belong to the suffix under a country's domain, as in co.uk.
 SHARED_SECOND_LEVEL = "ac|co|com|edu|gov|net|org"
 
+#: Labels that a parent's share is worth at most, so that a host's own labels outweigh it however alike the others are.
+MOST_STRENGTH = 20.0
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to the path, in lower case; empty for null or without it."""
@@ -56,7 +59,7 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def _strength(groups: DataFrame, parent: str) -> float:
     """How many labels the parent's share is worth, from how far the groups' shares scatter around it.
 
-    Method of moments for a beta-binomial, kept between 1 and 1000.
+    Method of moments for a beta-binomial, kept between 1 and ``MOST_STRENGTH``.
     """
     p, n = F.col(parent), F.col("n")
     spread = F.sum(n * F.pow(F.col("good") / n - p, 2))
@@ -65,7 +68,7 @@ def _strength(groups: DataFrame, parent: str) -> float:
     if not row.most:
         return 1.0
     correlation = (row.spread - row.chance) / max(row.most - row.chance, 1e-9)
-    return min(1000.0, max(1.0, 1 / correlation - 1 if correlation > 0 else 1000.0))
+    return min(MOST_STRENGTH, max(1.0, 1 / correlation - 1 if correlation > 0 else MOST_STRENGTH))
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:

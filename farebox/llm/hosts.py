@@ -4,14 +4,19 @@ Few pages of a host are labelled, often none. The share of good pages of a host
 is therefore drawn towards that of its registered domain, the domain's towards
 that of its suffix, and the suffix's towards that of all pages, each the more
 the fewer labels there are. A host is blocked only if even the upper bound of
-its share is low.
+its share is low. A page is labelled through the document that holds its text.
 """
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.spans import let
+from farebox.llm.tables import stored
+
 #: (verdict, host, start of the path); a rule holds for the host and all below it.
 RULES = [
     ("allow", "org", "/"),
@@ -56,6 +61,41 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
+def article_text(html: Column) -> Column:
+    """Text of a page's article without its heading; of the whole page if it marks no article."""
+    article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)(?:</article\b|\z)", 1)
+    shown = let(article, lambda article: F.when(article == "", html).otherwise(article))
+    hidden = r"(?is)<!--.*?-->|<(h1|head|script|style)\b[^>]*>.*?</\1\s*>"
+    return _without_references(F.regexp_replace(F.regexp_replace(shown, hidden, " "), r"<[!/?A-Za-z][^>]*>", " "))
+
+
+def _without_references(text: Column) -> Column:
+    """The text with character references such as ``&amp;`` or ``&#233;`` replaced by what they stand for."""
+    names = F.create_map(*(F.lit(part) for name, code in name2codepoint.items() for part in (name, chr(code))))
+
+    def coded(number: Column) -> Column:
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+
+    def replaced(part: Column, name: Column) -> Column:
+        number = F.when(F.rlike(name, F.lit("^#[xX]")), F.conv(F.substring(name, 3, 6), 16, 10)).otherwise(F.substring(name, 2, 7))
+        letter = F.when(F.startswith(name, F.lit("#")), let(number.cast("int"), coded)).when(name != "", F.try_element_at(names, name))
+        return F.coalesce(F.concat(letter, F.substring(part, F.length(name) + 2, F.length(part))), F.concat(F.lit("&"), part))
+
+    def joined(parts: Column) -> Column:
+        name = r"^(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+        rest = F.transform(F.slice(parts, 2, F.size(parts)), lambda part: let(F.regexp_extract(part, name, 1), lambda found: replaced(part, found)))
+        return F.concat(F.get(parts, F.lit(0)), F.array_join(rest, ""))
+
+    return let(F.split(text, "&", -1), joined)
+
+
+def text_key(text: Column) -> Column:
+    """Hash of a text that ignores case and white space; null for texts of nothing else."""
+    plain = F.lower(F.regexp_replace(text, r"[\s\p{Z}]+", ""))
+    return let(plain, lambda plain: F.when(plain != "", F.sha2(plain, 256)))
+
+
 def _strength(groups: DataFrame, parent: str) -> float:
     """How many labels the parent's share is worth, from how far the groups' shares scatter around it.
 
@@ -78,6 +118,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     page. low and high bound the share with ``z`` standard deviations.
     """
     counts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+    # Each level reads the counts again, so they are kept.
+    counts = stored(counts, "host-labels")
     hosts = counts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -95,18 +137,23 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     return hosts.select("host", "n", "good", "share", (F.col("share") - deviation).alias("low"), (F.col("share") + deviation).alias("high"))
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] | None = None, least: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, documents: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] | None = None, least: float = 0.5
+) -> DataFrame:
     """Verdict on every page: page_id, host, path, rule, verdict (allow or block).
 
     The longest fitting rule decides; without one a page is blocked if the upper
     bound of its host's share of good pages is below ``least``. ``labels`` has
-    doc_id (a page's text is the document of the same number), quality and
-    toxic; a page is good if all its labels say quality 1 and toxic 0.
+    doc_id, quality and toxic. A page takes the labels of all ``documents`` with
+    the text of its article; it is good if all of them say quality 1 and toxic 0.
     """
-    urls = pages.select(F.col("page_id").cast("long"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    place = [host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")]
+    urls = pages.select(F.col("page_id").cast("long"), *place)
     good = F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good")
-    outcomes = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("page_id")).agg(good)
-    hosts = host_reputation(urls.select("page_id", "host").join(outcomes, "page_id", "left").select("host", "good"))
+    texts = documents.where("text IS NOT NULL").select("doc_id", text_key(F.col("text")).alias("key"))
+    outcomes = texts.join(labels.select("doc_id", "quality", "toxic"), "doc_id").groupBy("key").agg(good)
+    shown = pages.select(place[0], text_key(article_text(F.col("html"))).alias("key"))
+    hosts = host_reputation(shown.join(outcomes, "key", "left").select("host", "good"))
     blocked = hosts.where(F.col("high") < least).select("host", F.lit("block").alias("reputation"))
     found = longest_rule(F.col("host"), F.col("path"), RULES if rules is None else rules)
     judged = urls.withColumn("found", found).join(blocked, "host", "left")

@@ -51,7 +51,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to keep by their address."""
-    return hosts.judge_urls(read_table(spark, folder, "pages"), read_table(spark, folder, "labels"))
+    return hosts.judge_urls(*(read_table(spark, folder, name) for name in ("pages", "documents", "labels")))
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,15 @@
 E-mail and network addresses, payment cards and international phone numbers
 that pass their format checks are always reported. Other candidates, such as
 local phone numbers, spelled-out addresses and card numbers with a wrong check
-digit, are judged by three labelers: the format check, a gazetteer of known
-prefixes and endings, and words nearby. Nobody labels the candidates by hand:
-expectation-maximisation estimates how reliable each labeler is from how they
-agree over all texts, and a naive Bayes classifier trained on the resulting
-probabilities decides.
+digit, are judged by two labelers: a gazetteer of known prefixes and endings,
+and words nearby. Nobody labels the candidates by hand: expectation-maximisation
+estimates for each kind how reliable each labeler is, from how they agree over
+all texts and from the candidates that passed their format checks, and a naive
+Bayes classifier trained on the resulting probabilities decides.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import product
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -110,50 +108,68 @@ def with_candidates(documents: DataFrame, text: str, found: str) -> DataFrame:
 
 
 FEATURES = ["kind", "format", "gazetteer", "context", "spaced"]
-_LABELERS = slice(1, 4)
+_FORMAT, _LABELERS, _SPACED = 1, (2, 3), 4
+
+
+def _rates(counts: dict[tuple, int], belief: dict[tuple, float], feature: int) -> tuple[float, float]:
+    """How often a feature holds for personal data and for other candidates."""
+    true = sum(n * belief[row] for row, n in counts.items())
+    false = sum(counts.values()) - true
+    hits = sum(n * belief[row] for row, n in counts.items() if row[feature])
+    alarms = sum(n * (1 - belief[row]) for row, n in counts.items() if row[feature])
+    return (1 + hits) / (2 + true), (1 + alarms) / (2 + false)
+
+
+def _labeler_rates(counts: dict[tuple, int], belief: dict[tuple, float]) -> list[tuple[float, float]]:
+    """Hit and false-alarm rate of each labeler; a vote always speaks for a candidate, so it is at least twice as likely for personal data."""
+    return [(hit, min(alarm, hit / 2)) for hit, alarm in (_rates(counts, belief, k) for k in _LABELERS)]
+
+
+def _probability(share: float, votes: list[bool], rates: list[tuple[float, float]]) -> float:
+    yes = share * prod(hit if vote else 1 - hit for vote, (hit, _) in zip(votes, rates))
+    no = (1 - share) * prod(alarm if vote else 1 - alarm for vote, (_, alarm) in zip(votes, rates))
+    return yes / (yes + no)
+
+
+def _share(weak: dict[tuple, int], belief: dict[tuple, float]) -> float:
+    """Share of personal data, drawn so little towards one half that a single candidate can pass."""
+    return (0.1 + sum(n * belief[row] for row, n in weak.items())) / (0.2 + sum(weak.values()))
+
+
+def _of_kinds(counts: dict[tuple, int]) -> list[tuple[dict[tuple, int], dict[tuple, int]]]:
+    """For each kind all its counts, and those of candidates that fail the format check."""
+    kinds = [{row: n for row, n in counts.items() if row[0] == kind} for kind in sorted({row[0] for row in counts})]
+    return [(own, {row: n for row, n in own.items() if not row[_FORMAT]}) for own in kinds]
 
 
 def estimate_reliability(counts: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
     """Probability that candidates with each combination of features are personal data.
 
-    The labelers' votes are treated as independent given the truth. Their hit
-    and false-alarm rates start out better than chance and are re-estimated
-    from the probabilities they lead to.
+    Candidates that pass the format check count as personal data. The votes of
+    the other labelers are treated as independent given the truth. Their hit
+    and false-alarm rates start out better than chance and are re-estimated,
+    for each kind alone, from the probabilities they lead to.
     """
-    hit, alarm, share = [0.8] * 3, [0.2] * 3, 0.5
-    belief: dict[tuple, float] = {}
-    for _ in range(rounds):
-        for row in counts:
-            votes = row[_LABELERS]
-            yes = share * prod(rate if vote else 1 - rate for vote, rate in zip(votes, hit))
-            no = (1 - share) * prod(rate if vote else 1 - rate for vote, rate in zip(votes, alarm))
-            belief[row] = yes / (yes + no)
-        true = sum(n * belief[row] for row, n in counts.items())
-        false = sum(counts.values()) - true
-        for k in range(3):
-            fired = {row: n for row, n in counts.items() if row[_LABELERS][k]}
-            hit[k] = (1 + sum(n * belief[row] for row, n in fired.items())) / (2 + true)
-            alarm[k] = (1 + sum(n * (1 - belief[row]) for row, n in fired.items())) / (2 + false)
-        share = (1 + true) / (2 + true + false)
+    belief = {row: 1.0 for row in counts}
+    for own, weak in _of_kinds(counts):
+        rates, share = [(0.8, 0.2)] * len(_LABELERS), 0.5
+        for _ in range(rounds):
+            belief |= {row: _probability(share, [row[k] for k in _LABELERS], rates) for row in weak}
+            rates, share = _labeler_rates(own, belief), _share(weak, belief)
     return belief
 
 
 def train_span_classifier(counts: dict[tuple, int], threshold: float = 0.9) -> set[tuple]:
-    """Combinations of features that a naive Bayes classifier accepts.
+    """Combinations of features that a naive Bayes classifier of each kind accepts.
 
-    It is trained on the estimated probabilities, all features included.
+    It is trained on the estimated probabilities. Spacing is learned from the
+    candidates that fail the format check, as the others are written differently.
     """
     belief = estimate_reliability(counts)
-    weight = [sum(n * (belief[row] if side else 1 - belief[row]) for row, n in counts.items()) for side in (0, 1)]
-    seen: list[dict] = [defaultdict(lambda: 1.0), defaultdict(lambda: 1.0)]
-    for (row, n), side in product(counts.items(), (0, 1)):
-        for feature in enumerate(row):
-            seen[side][feature] += n * (belief[row] if side else 1 - belief[row])
-    accepted = set()
-    for row in counts:
-        no, yes = ((1 + weight[side]) * prod(seen[side][feature] / (4 + weight[side]) for feature in enumerate(row)) for side in (0, 1))
-        if yes / (yes + no) >= threshold:
-            accepted.add(row)
+    accepted = {row for row in counts if row[_FORMAT]}
+    for own, weak in _of_kinds(counts):
+        rates, share = [*_labeler_rates(own, belief), _rates(weak, belief, _SPACED)], _share(weak, belief)
+        accepted |= {row for row in weak if _probability(share, [row[k] for k in (*_LABELERS, _SPACED)], rates) >= threshold}
     return accepted
 
 

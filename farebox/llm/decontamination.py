@@ -4,11 +4,13 @@ Texts are compared as lower-case words with single spaces. A passage may differ
 from its copy by a number of edits that grows with its length. It is cut into
 one piece more than that number, so at least one piece must occur unchanged in
 any copy. Exact hits of all pieces are found in one pass over a text, and each
-hit is verified with Myers' bit-parallel edit distance around it.
+hit is verified with Myers' bit-parallel edit distance around it. Short items
+must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 
@@ -18,6 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W_]+")
+_log = logging.getLogger(__name__)
+
+#: Items of fewer words would be found by chance everywhere.
+LEAST_WORDS = 3
 
 
 def normalize(text: str | None) -> str:
@@ -54,12 +60,15 @@ def least_edits(pattern: str, text: str) -> int:
 
 
 class Matcher:
-    """Finds the passages of a bounded block of test items in texts."""
+    """Finds the passages of a bounded block of test items in texts.
+
+    A passage between spaces must occur unchanged, as whole words.
+    """
 
     def __init__(self, items: list[tuple[int, str]], error_share: float):
         self.passages, pieces = [], {}
         for item_id, passage in items:
-            budget = int(len(passage) * error_share)
+            budget = 0 if passage.startswith(" ") else int(len(passage) * error_share)
             number, size = len(self.passages), len(passage)
             self.passages.append((item_id, passage, budget))
             for k in range(budget + 1):
@@ -74,8 +83,8 @@ class Matcher:
 
     def find(self, text: str | None) -> dict[int, int]:
         """Test items with a passage in the text, and the fewest edits seen when one was found."""
-        text, found, tried = normalize(text), {}, set()
-        for last, places in self.automaton.iter(text) if text and not self.empty else ():
+        text, found, tried = f" {normalize(text)} ", {}, set()
+        for last, places in self.automaton.iter(text) if not self.empty else ():
             for number, end in places:
                 item_id, passage, budget = self.passages[number]
                 start = last + 1 - end
@@ -89,16 +98,25 @@ class Matcher:
 
 
 def _blocks(benchmark: DataFrame, shortest: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """Passages of the test items in blocks of bounded size, one after another."""
-    block, size = [], 0
+    """Passages of the test items in blocks of bounded size, one after another.
+
+    Those shorter than ``shortest`` stand between spaces. Items of too few words
+    are left out and logged.
+    """
+    block, size, left_out = [], 0, 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").toLocalIterator():
         for passage in passages(text):
-            if len(passage) >= shortest:
-                block.append((item_id, passage))
-                size += len(passage)
+            if len(passage) < shortest and passage.count(" ") + 1 < LEAST_WORDS:
+                left_out += 1
+                _log.warning("Benchmark item %s is too short to be searched: %r", item_id, passage)
+                continue
+            block.append((item_id, passage if len(passage) >= shortest else f" {passage} "))
+            size += len(passage)
         if size >= block_chars:
             yield block
             block, size = [], 0
+    if left_out:
+        _log.warning("%d benchmark items of fewer than %d words were not searched", left_out, LEAST_WORDS)
     if block:
         yield block
 
@@ -110,8 +128,9 @@ def find_benchmark_passages(
 
     An item matches if one of its passages occurs with edits of at most
     ``error_share`` of its length. Items shorter than ``shortest`` characters
-    would match by chance and are not searched. Null texts count as empty,
-    repeated rows are reported each. The test items are taken in blocks, each
+    must occur unchanged, as whole words; those of fewer than ``LEAST_WORDS``
+    words are logged instead. Null texts count as empty, repeated rows are
+    reported each. The test items are taken in blocks, each
     with its own pass over the documents.
     """
     source = documents.select(F.col("doc_id").cast("long"), "text")

@@ -45,9 +45,10 @@ def _dictionary(raw: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def _sampled_ids(documents: DataFrame, path: str, most: int) -> list[bytes]:
-    """Ids of at most ``most`` documents spread over the table, at most 4 KB of each."""
+    """Ids of at most ``most`` documents spread over the table, at most 4 KB of each, from any part of the text."""
     every = max(1, documents.count() // most)
-    picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.substring("text", 1, 8192).alias("text")).limit(most)
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - 8191)).cast("int") + 1
+    picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.substring("text", start, F.lit(8192)).alias("text")).limit(most)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(path)

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from farebox.llm.packing import pack, plan_packing
 from farebox.llm.separators import boundaries, count_tokens, scan_token_files
 from farebox.llm.tables import new_folder
-from farebox.llm.token_store import read_document, shard_of, summarize_store, write_token_store
-from farebox.llm.tokens import Encoder
+from farebox.llm.token_store import _sampled_ids, read_document, shard_of, summarize_store, write_token_store
+from farebox.llm.tokens import Encoder, vocabulary_path
 
 ODD = [None, "", " ", "  two  spaces ", "a \n b", "\n\n x", "x" * 5000, "don't  stop , now", "<|endoftext|> a", "日本 語\u3000x \u00a0y", "e\u0301 ß\x1c z", "tab\t here"]
 SCHEMA = "doc_id long, text string, n_tokens string"
@@ -67,6 +67,12 @@ def test_token_counts(spark, odd_corpus, encode):
     assert [start for start, _ in placed] == np.cumsum([0, *(n for _, n in placed[:-1])]).tolist()
 
 
+def test_dictionary_samples_come_from_all_parts_of_long_texts(spark, encode):
+    documents = spark.createDataFrame([(k, "early " * 2000 + "later " * 8000) for k in range(20)], "doc_id long, text string")
+    samples = [np.frombuffer(ids, "<u2") for ids in _sampled_ids(documents, vocabulary_path(None), 20)]
+    assert len(samples) == 20 and any(encode("x later")[-2] in ids for ids in samples)
+
+
 def test_store_gives_back_every_document(spark, corpus, encode):
     documents = corpus.select("doc_id", "text").union(spark.createDataFrame([(1000 + k // 2, text) for k, text in enumerate(ODD)] + [(None, "no id")], "doc_id long, text string"))
     folder = new_folder(spark, "store")

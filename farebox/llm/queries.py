@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import credentials, decontamination, hosts, packing, personal, separators, simhash, token_store, topk, toxicity
+from farebox.llm import credentials, decontamination, hosts, outliers, packing, personal, separators, simhash, token_store, topk, toxicity
 from farebox.llm.tables import new_folder, read_table
 
 
@@ -67,3 +67,9 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the test item."""
     return decontamination.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep by their statistics."""
+    verdicts = outliers.judge_quality(read_table(spark, folder, "documents"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

@@ -23,3 +23,8 @@ def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)

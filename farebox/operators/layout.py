@@ -1,15 +1,14 @@
 """Table layout and statistics.
 
-Clustering rewrites a table so that rows with close values share files, which
-lets Parquet min/max statistics skip files. Dimensions are sorted by their
-columns. The ride fact is split by ride date and, within a date, ordered by the
-Z-order value of its two ZIP keys, so that a filter on either key skips data.
-Rows are never changed, only moved. Spark sizes the files by the bytes it
-shuffled (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): small dates share
-a task, a busy date is split over several.
-
-Statistics are recorded in the catalog with ``ANALYZE TABLE``, which the
-planner uses for broadcast and join decisions.
+Rows with close values share files, which lets Parquet min/max statistics skip
+files. Dimensions are sorted by their columns with every write. The ride fact is split by ride date and, within a date, by ranges of the
+Z-order value of its two ZIP keys, so that a filter on either key skips files.
+Rows are never changed, only moved. Ranges are drawn from a sample of the rows, so
+tasks get equal shares however busy a date or ZIP is, and Spark joins small
+ranges up to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+
+Statistics of dimensions are recorded in the catalog with ``ANALYZE TABLE``. Those
+of the fact are added up from its dates, each counted when it was written.
 """
 
 from __future__ import annotations
@@ -22,12 +21,6 @@ from pyspark.sql import functions as F
 
 from farebox.sources.warehouse import FACT, FACT_PARTITION, Warehouse, ride_date_key
 
-# Columns each dimension is sorted by.
-SORT_COLUMNS = {
-    "dim_date": ["date_key"],
-    "dim_zipcode": ["zipcode", "city_key"],
-    "dim_city": ["city_name", "state_code"],
-}
 BITS = 8
 
 
@@ -47,56 +40,55 @@ def zip_order(bits: int = BITS) -> Column:
 
 
 def fact_layout(rides: DataFrame) -> DataFrame:
-    """Rides with their partition column, arranged for ``Warehouse.replace_partitions``."""
+    """Rides with their partition column, arranged for the fact's ``replace``.
+
+    Rides between the same two ZIPs on one date may be spread by their key, so no
+    route can overfill a task.
+    """
     date = ride_date_key(F.col("pickup_date_key"), F.col("dropoff_date_key"))
-    return (
-        rides.withColumn(FACT_PARTITION, date)
-        .withColumn("__z", zip_order())
-        .hint("rebalance", F.col(FACT_PARTITION))
-        .sortWithinPartitions(FACT_PARTITION, "__z")
-        .drop("__z")
-    )
+    order = [FACT_PARTITION, "__z", "ride_key"]
+    placed = rides.withColumn(FACT_PARTITION, date).withColumn("__z", zip_order())
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order[:2]).drop("__z")
 
 
 def cluster_table(wh: Warehouse, table: str) -> None:
     """Rewrite one warehouse table clustered on its columns (same rows)."""
     if table == FACT:
-        wh.replace_partitions(fact_layout(wh.table(FACT)), wh.fact_partition_keys())
+        wh.fact.replace(fact_layout(wh.table(FACT)), [part.date_key for part in wh.fact.current()])
     else:
-        wh.replace(table, wh.table(table).orderBy(*SORT_COLUMNS[table]))
+        wh.replace(table, wh.table(table))
 
 
 _STATS = re.compile(r"(\d+) bytes(?:, (\d+) rows)?")
 
 
 def analyze(wh: Warehouse, table: str) -> None:
-    """Record size and row count of a table in the catalog."""
-    wh.spark.sql(f"ANALYZE TABLE {wh.stored_table(table)} COMPUTE STATISTICS")
+    """Record size and row count of a table in the catalog; the fact's are always current."""
+    if table != FACT:
+        wh.spark.sql(f"ANALYZE TABLE {wh.name(table)} COMPUTE STATISTICS")
+
+
+def recorded_size(wh: Warehouse, table: str) -> tuple[int | None, int | None]:
+    """Rows and bytes of a table as the catalog records them."""
+    if table == FACT:
+        facts = wh.fact.properties()
+        return int(facts["rows"]), int(facts["bytes"])
+    info = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name(table)}").where(F.col("col_name") == "Statistics")
+    text = info.select("data_type").first()
+    found = _STATS.search(text[0]) if text else None
+    return (int(found[2]) if found[2] else None, int(found[1])) if found else (None, None)
 
 
 def recorded_stats(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
     """table_name, row_count and size_in_bytes as the catalog records them."""
-    rows = []
-    for table in tables:
-        info = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {wh.stored_table(table)}").where(F.col("col_name") == "Statistics")
-        text = info.select("data_type").first()
-        size = count = None
-        if text is not None:
-            m = _STATS.search(text[0])
-            if m:
-                size = int(m.group(1))
-                count = int(m.group(2)) if m.group(2) else None
-        rows.append((table, count, size))
+    rows = [(table, *recorded_size(wh, table)) for table in tables]
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint, size_in_bytes bigint")
 
 
 def maintain_tables(wh: Warehouse, tables: Sequence[str]) -> None:
-    """Cluster and analyse the given tables, as every job does at its end.
+    """Analyse the given tables, as every job does at its end.
 
-    The ride fact is not rewritten here: every write of it is already laid
-    out by ``fact_layout``; it is only analysed.
+    None is rewritten: every write lays its rows out already.
     """
     for table in tables:
-        if table != FACT:
-            cluster_table(wh, table)
         analyze(wh, table)

@@ -34,11 +34,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def table_counts_row(tables: dict[str, DataFrame], **values: DataFrame) -> DataFrame:
-    """One row with the row count of each table, plus extra one-value aggregates."""
-    return one_row(**{name: row_count(df) for name, df in tables.items()}, **values)
-
-
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name and row_count."""
     frames = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
@@ -296,7 +291,6 @@ __all__ = [
     "source_profile",
     "source_profile_approx",
     "table_counts",
-    "table_counts_row",
     "unresolved_zip_rides",
     "watermark_lag",
 ]

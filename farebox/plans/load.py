@@ -19,7 +19,7 @@ only the fact partitions (ride dates) the slice touches.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from farebox.functions import LOOKBACK, PROCESS_NAME, SENTINEL_MICROS, date_key, micros_literal
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, seed_unknown_city, zip_universe, zipcode_rows
 from farebox.operators.facts import fact_rows, merge_rides
-from farebox.operators.layout import fact_layout, maintain_tables
-from farebox.operators.reports import table_counts_row
+from farebox.operators.layout import fact_layout, maintain_tables, recorded_stats
+from farebox.operators.reports import one_row, row_count
 from farebox.operators.trips import (
     Watermark,
     advance_watermark,
@@ -37,12 +37,8 @@ from farebox.operators.trips import (
     seed_watermark,
     source_high_water,
 )
-from farebox.sources.warehouse import FACT_PARTITION, Warehouse, ride_date_key
-
-
-def now_micros() -> int:
-    """The current instant in epoch microseconds (the run's load time)."""
-    return int(datetime.now(timezone.utc).timestamp() * 1_000_000)
+from farebox.session import now_micros
+from farebox.sources.warehouse import FACT, FACT_PARTITION, Warehouse, ride_date_key
 
 
 @dataclass(frozen=True)
@@ -105,8 +101,10 @@ def run_incremental_load(
     'dim_zipcode' or 'fact_taxi_rides') ends the run after that write, as a
     failure there would. The staged slice is removed however the run ends.
     """
+    load_micros = now_micros() if load_micros is None else load_micros
     try:
-        return _load(wh, trips, reference, lookback, process, load_micros, maintain, stop_after)
+        with wh.at(load_micros):
+            return _load(wh, trips, reference, lookback, process, micros_literal(load_micros), maintain, stop_after)
     finally:
         wh.unstage()
 
@@ -117,12 +115,10 @@ def _load(
     reference: DataFrame | None,
     lookback: timedelta,
     process: str,
-    load_micros: int | None,
+    loaded_at: Column,
     maintain: bool,
     stop_after: str | None,
 ) -> LoadResult:
-    load_micros = now_micros() if load_micros is None else load_micros
-    loaded_at = micros_literal(load_micros)
     wh.create()
     seed_tables(wh, loaded_at, process)
     if reference is None:
@@ -165,9 +161,9 @@ def upsert_rides(wh: Warehouse, slice_rows: DataFrame, loaded_at: Column, touche
     partition of its own ride date: only the partitions of the slice's ride
     dates are read, merged and replaced.
     """
-    existing = wh.fact_partitions(touched).drop(FACT_PARTITION)
+    existing = wh.fact.dates(touched).drop(FACT_PARTITION)
     merged = merge_rides(existing, fact_rows(slice_rows, loaded_at)).drop("action")
-    wh.replace_partitions(fact_layout(merged), touched)
+    wh.fact.replace(fact_layout(merged), touched)
 
 
 def seed_tables(wh: Warehouse, loaded_at: Column, process: str = PROCESS_NAME) -> None:
@@ -194,13 +190,14 @@ def _report(wh: Warehouse, mark: Watermark, process: str) -> LoadResult:
 
 
 def load_summary(wh: Warehouse, process: str = PROCESS_NAME) -> DataFrame:
-    """One row: fact, date, ZIP and city row counts and the process's watermark."""
-    return table_counts_row(
-        {
-            "fact_rows": wh.table("fact_taxi_rides"),
-            "date_rows": wh.table("dim_date"),
-            "zip_rows": wh.table("dim_zipcode"),
-            "city_rows": wh.table("dim_city"),
-        },
+    """One row: fact, date, ZIP and city row counts and the process's watermark.
+
+    The fact's rows come from the catalog, where every write records them.
+    """
+    return one_row(
+        fact_rows=recorded_stats(wh, [FACT]).select("row_count"),
+        date_rows=row_count(wh.table("dim_date")),
+        zip_rows=row_count(wh.table("dim_zipcode")),
+        city_rows=row_count(wh.table("dim_city")),
         watermark_ts=wh.table("etl_watermark").where(F.col("process_name") == process).agg(F.max("last_event_ts")),
     )

@@ -371,7 +371,7 @@ def backfill_warehouse(src: SourceTables):
     wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(rows, loaded_at)).drop("action"))
     zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
     wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
-    wh.replace_partitions(fact_layout(fact_rows(rows, loaded_at)), profile_slice(rows).touched_dates)
+    wh.fact.replace(fact_layout(fact_rows(rows, loaded_at)), profile_slice(rows).touched_dates)
     final = marks.agg(F.max(F.unix_micros("watermark_after"))).first()[0]
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), micros_literal(final), loaded_at))
     return wh, marks

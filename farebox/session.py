@@ -40,3 +40,8 @@ def run_id() -> str:
     """A sortable identifier for one job run (UTC time plus a random suffix)."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def now_micros() -> int:
+    """The current instant in epoch microseconds."""
+    return int(datetime.now(timezone.utc).timestamp() * 1_000_000)

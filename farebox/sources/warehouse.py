@@ -7,29 +7,27 @@ pointed at it afterwards, which is a single metadata operation.
 
 * Unpartitioned tables (control table, reference, dimensions) are replaced
   whole: ``ALTER TABLE ... SET LOCATION`` swaps the version.
-* The ride fact is a view over a partitioned table, one partition per ride date
-  (the pickup date, or the dropoff date of a ride without pickup time). A merge
-  writes only the partitions it touches. They and the folders of all other
-  partitions are registered under a new table, and the view then switches to
-  it, so a reader sees the fact before or after a load and never a mixture.
-
-Old version folders stay on storage (they are what readers of the previous
-version still use); removing them is an operations decision.
+* The ride fact and the ride marts have one partition per ride date (the pickup
+  date, or the dropoff date of a ride without pickup time). A write replaces only
+  the dates it touches; see ``farebox.sources.dated``.
+
+Replaced versions stay readable (``before``) until ``remove_replaced`` is told
+that nobody needs them any more.
 """
 
 from __future__ import annotations
 
 import itertools
-import re
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox import schemas
-from farebox.session import run_id
+from farebox.session import now_micros, run_id
+from farebox.sources.dated import DatedTable, quoted
 
 # The six tables every warehouse has, with their schemas.
 TABLES: dict[str, StructType] = {
@@ -42,8 +40,14 @@ TABLES: dict[str, StructType] = {
 }
 FACT = "fact_taxi_rides"
 FACT_PARTITION = "ride_date_key"
-# Hive's folder name for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Columns by which the dimensions' rows are sorted, so that close values share files.
+SORTED_BY = {
+    "dim_date": ["date_key"],
+    "dim_zipcode": ["zipcode", "city_key"],
+    "dim_city": ["city_name", "state_code"],
+}
+# Table properties that name the replaced versions of an unpartitioned table.
+REPLACED = "replaced."
 
 
 def ride_date_key(pickup: Column, dropoff: Column) -> Column:
@@ -51,10 +55,6 @@ def ride_date_key(pickup: Column, dropoff: Column) -> Column:
     return F.coalesce(pickup, dropoff)
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -72,7 +72,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._run = run_id()
         self._versions = itertools.count()
+        self._made: set[str] = set()
         self._staged: list[str] = []
+        self._moment: int | None = None
+        self.fact = DatedTable(self, FACT, TABLES[FACT], FACT_PARTITION)
+        self._dated = {FACT: self.fact}
 
     # ------------------------------------------------------------ names
 
@@ -86,8 +90,34 @@ class Warehouse:
         """The table's current content (with its declared column order)."""
         return self.spark.table(self.name(table)).select(*TABLES[table].fieldNames())
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{self._run}-{next(self._versions):04d}"
+    def dated(self, table: str, schema: StructType) -> DatedTable:
+        """A further table with one partition per ride date, created if absent."""
+        if table not in self._dated:
+            self._dated[table] = DatedTable(self, table, schema, FACT_PARTITION)
+        if not self.exists(table):
+            self._dated[table].create()
+        return self._dated[table]
+
+    def new_folder(self, table: str) -> str:
+        """A folder under the root that no other write uses."""
+        folder = f"{self.root}/{table}/v-{self._run}-{next(self._versions):04d}"
+        self._made.add(folder)
+        return folder
+
+    # ------------------------------------------------------------ time
+
+    def now(self) -> int:
+        """The moment (epoch microseconds) that writes record."""
+        return now_micros() if self._moment is None else self._moment
+
+    @contextmanager
+    def at(self, moment: int) -> Iterator[None]:
+        """Writes inside record this moment instead of the current time."""
+        before, self._moment = self._moment, moment
+        try:
+            yield
+        finally:
+            self._moment = before
 
     # ------------------------------------------------------------ setup
 
@@ -103,11 +133,11 @@ class Warehouse:
             if self.exists(table):
                 continue
             if table == FACT:
-                self._switch_fact(self._new_fact_table())
+                self.fact.create()
             else:
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_columns(schema)}) USING PARQUET"
-                    f" LOCATION {_sql_string(self._new_folder(table))}"
+                    f" LOCATION {quoted(self.new_folder(table))}"
                 )
             created.append(table)
         return created
@@ -129,20 +159,20 @@ class Warehouse:
         switch fails, the tables switched before it are switched back.
         """
         if FACT in contents:
-            raise ValueError("the ride fact is published by partition; use replace_partitions")
-        folders = {table: self._new_folder(table) for table in contents}
+            raise ValueError("the ride fact is published by date; use fact.replace")
+        folders = {table: self.new_folder(table) for table in contents}
         for table, content in contents.items():
-            content.select(*TABLES[table].fieldNames()).write.mode("errorifexists").parquet(folders[table])
-        before = {table: self.location(table) for table in contents} if len(contents) > 1 else {}
-        switched = []
+            rows = content.select(*TABLES[table].fieldNames())
+            rows = rows.orderBy(*SORTED_BY[table]) if table in SORTED_BY else rows
+            rows.write.mode("errorifexists").parquet(folders[table])
+        before = {}
         try:
             for table, folder in folders.items():
-                switched.append(table)
+                before[table] = self.location(table)
                 self._switch(table, folder)
         except Exception:
-            for table in switched:
-                if table in before:
-                    self._switch(table, before[table])
+            for table, folder in before.items():
+                self._switch(table, folder)
             raise
 
     def location(self, table: str) -> str:
@@ -151,7 +181,10 @@ class Warehouse:
         return rows.where(F.col("col_name") == "Location").select("data_type").first()[0]
 
     def _switch(self, table: str, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(folder)}")
+        """Point a table at another folder and note the one it leaves."""
+        note = f"'{REPLACED}{self.now():020d}.{next(self._versions):04d}' = {quoted(self.location(table))}"
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({note})")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {quoted(folder)}")
         self.spark.catalog.refreshTable(self.name(table))
 
     def publish(self, table: str, content: DataFrame) -> DataFrame:
@@ -161,13 +194,12 @@ class Warehouse:
         first publication and switched to the new folder afterwards, so its
         readers never see a partial write. Returns the published table.
         """
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         content.write.mode("errorifexists").parquet(folder)
         if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(folder)}")
-            self.spark.catalog.refreshTable(self.name(table))
+            self._switch(table, folder)
         else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING PARQUET LOCATION {_sql_string(folder)}")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING PARQUET LOCATION {quoted(folder)}")
         return self.spark.table(self.name(table))
 
     def stage(self, name: str, content: DataFrame) -> DataFrame:
@@ -185,83 +217,66 @@ class Warehouse:
 
     def unstage(self) -> None:
         """Remove the folders this object staged, and nothing else."""
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
         for folder in self._staged:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(conf).delete(path, True)
+            self._delete(folder)
         self._staged.clear()
 
+    def _path(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _delete(self, folder: str) -> None:
+        files, path = self._path(folder)
+        files.delete(path, True)
+
     def create_view(self, view: str, table: str, columns: Iterable[str]) -> DataFrame:
         """A catalog view selecting the given columns of a warehouse table."""
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS SELECT {cols} FROM {self.name(table)}")
         return self.spark.table(self.name(view))
 
-    # ------------------------------------------------------------ ride fact
-
-    def stored_table(self, table: str) -> str:
-        """Catalog name of the table that holds the files (the fact itself is a view)."""
-        return self._fact_property("files") if table == FACT else self.name(table)
-
-    def _fact_property(self, key: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(FACT)}").collect()
-        return next((row["value"] for row in rows if row["key"] == key), None)
-
-    def _new_fact_table(self) -> str:
-        version = re.sub(r"\W", "_", f"{self._run}_{next(self._versions):04d}").lower()
-        name = f"{self.name(FACT)}_{version}"
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_columns(TABLES[FACT])}, `{FACT_PARTITION}` int) USING PARQUET"
-            f" PARTITIONED BY ({FACT_PARTITION}) LOCATION {_sql_string(self._new_folder(FACT))}"
-        )
-        return name
-
-    def _switch_fact(self, files: str, previous: str | None = None) -> None:
-        properties = f"'files' = '{files}'" + (f", 'previous' = '{previous}'" if previous else "")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(FACT)} TBLPROPERTIES ({properties}) AS SELECT * FROM {files}"
-        )
-
-    def replace_partitions(self, content: DataFrame, keys: Iterable[int | None]) -> None:
-        """Replace the listed partitions of the ride fact with ``content``, all at once.
-
-        ``content`` holds the complete new rows of exactly those partitions
-        (it may read them), laid out by ``farebox.operators.layout.fact_layout``.
-        Other partitions keep their files, which are neither read nor copied.
-        The catalog keeps the version before this one for its readers and
-        forgets the one before that.
+    # ------------------------------------------------------------ old versions
+
+    def _replaced(self, table: str) -> list[tuple[int, str, str]]:
+        """Replaced versions of an unpartitioned table, oldest first: moment, property and folder."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return sorted((int(row["key"].split(".")[1]), row["key"], row["value"]) for row in rows if row["key"].startswith(REPLACED))
+
+    def before(self, table: str, moment: int) -> DataFrame:
+        """A table as it was before the first write at or after ``moment``."""
+        if table in self._dated:
+            return self._dated[table].before(moment)
+        folder = next((folder for replaced, _, folder in self._replaced(table) if replaced >= moment), None)
+        if folder is None:
+            return self.table(table)
+        files, path = self._path(folder)
+        if not files.exists(path):  # A table created and never written.
+            return self.spark.createDataFrame([], TABLES[table])
+        return self.spark.read.schema(TABLES[table]).parquet(folder)
+
+    def remove_replaced(self, before: int, tables: Iterable[str] = tuple(TABLES)) -> list[str]:
+        """Forget the versions of tables that were replaced before the given moment.
+
+        Their files are deleted if this object wrote them. Files of earlier
+        runs are left to the storage's own retention rule; their folders are
+        returned. Versions replaced later, and all current rows, stay.
         """
-        names = {f"{FACT_PARTITION}={NULL_PARTITION if key is None else int(key)}" for key in keys}
-        if not names:
-            return
-        folder = self._new_folder(FACT)
-        rows = content.select(*TABLES[FACT].fieldNames(), FACT_PARTITION)
-        rows.write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(folder)
-
-        current, outdated = self.stored_table(FACT), self._fact_property("previous")
-        held = {unquote(path).rpartition("/")[0] for path in self.spark.table(current).inputFiles()}
-        folders = {path.rpartition("/")[2]: path for path in held} | {name: f"{folder}/{name}" for name in names}
-        specs = [
-            f"PARTITION ({name.replace(NULL_PARTITION, 'NULL')}) LOCATION {_sql_string(path)}"
-            for name, path in sorted(folders.items())
-        ]
-        files = self._new_fact_table()
-        self.spark.sql(f"ALTER TABLE {files} ADD " + " ".join(specs))
-        self._switch_fact(files, current)
-        if outdated:
-            self.spark.sql(f"DROP TABLE IF EXISTS {outdated}")
-
-    def fact_partitions(self, keys: Iterable[int | None]) -> DataFrame:
-        """The rides of the given partitions, with their partition column (pruned scan)."""
-        keys = list(keys)
-        values = [k for k in keys if k is not None]
-        cond = F.col(FACT_PARTITION).isin(values) if values else F.lit(False)
-        if None in keys:
-            cond = cond | F.col(FACT_PARTITION).isNull()
-        return self.spark.table(self.name(FACT)).where(cond)
-
-    def fact_partition_keys(self) -> list[int | None]:
-        """The ride dates that the fact holds."""
-        names = (row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.stored_table(FACT)}").collect())
-        return [None if name in (NULL_PARTITION, "null") else int(name) for name in names]
+        expired = []
+        for table in tables:
+            if table in self._dated:
+                expired += self._dated[table].remove_replaced(before)
+                continue
+            old = [(key, folder) for replaced, key, folder in self._replaced(table) if replaced < before]
+            if old:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES ({', '.join(quoted(key) for key, _ in old)})")
+                used = {self.location(table).rpartition("/")[2], *(folder.rpartition("/")[2] for _, _, folder in self._replaced(table))}
+                expired += [folder for _, folder in old if folder.rpartition("/")[2] not in used]
+        left = []
+        for folder in expired:
+            # A location reads back with its file system's prefix.
+            own = next((made for made in self._made if folder.endswith(made) or f"{made}/" in folder), None)
+            if own:
+                self._delete(own + folder.partition(own)[2])
+            else:
+                left.append(folder)
+        return left

@@ -107,7 +107,7 @@ class BatchMerger:
         zc = small_side(zip_cities(wh.table("dim_zipcode"), wh.table("dim_city")))
         pick = zc.select(F.col("zipcode_key").alias("__pk"), F.col("city_name").alias("pickup_city"), F.col("state_code").alias("pickup_state"))
         dates = small_side(wh.table("dim_date").select(F.col("date_key").alias("__d"), F.col("full_date").alias("pickup_date")))
-        stored = wh.fact_partitions(touched)
+        stored = wh.fact.dates(touched)
         rides = stored.join(pick, stored["pickup_zipcode_key"] == pick["__pk"], "left").join(
             dates, stored["pickup_date_key"] == dates["__d"], "left"
         )

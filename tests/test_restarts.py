@@ -139,7 +139,7 @@ def test_stop_while_rides_are_published_leaves_the_old_rides(spark, monkeypatch)
     before = sorted(wh.table("fact_taxi_rides").collect())
     more = spark.createDataFrame([trip(10, 9), trip(11, 9), trip(12, 9)], schemas.TRIPS)
     with monkeypatch.context() as patch:
-        patch.setattr(wh, "_switch_fact", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        patch.setattr(wh.fact, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             run_incremental_load(wh, more, maintain=False)
     assert sorted(wh.table("fact_taxi_rides").collect()) == before

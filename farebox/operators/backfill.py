@@ -50,3 +50,14 @@ def replayed_rows(trips: DataFrame, marks: DataFrame) -> DataFrame:
     rows = normalize_trips(trips).withColumn("landing_date", F.to_date("ingested_at"))
     joined = rows.join(small_side(marks.select("landing_date", "cutoff_ts")), "landing_date", "inner")
     return joined.where(F.col("event_ts") > F.col("cutoff_ts")).drop("landing_date", "cutoff_ts")
+
+
+def quarter_starts(trips: DataFrame) -> list[int]:
+    """Starts of calendar quarters (epoch microseconds) at which the landed rows would be loaded.
+
+    From the first start after the first landing to the first one after the last.
+    """
+    first, last = (F.add_months(F.trunc(edge("ingested_at"), "quarter"), 3) for edge in (F.min, F.max))
+    starts = trips.agg(first.alias("first"), last.alias("last")).where("first is not null")
+    starts = starts.select(F.explode(F.sequence("first", "last", F.expr("interval 3 months"))).alias("start"))
+    return sorted(row[0] for row in starts.select(F.unix_micros(F.col("start").cast("timestamp"))).collect())

@@ -13,6 +13,7 @@ from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions import LOOKBACK, micros_literal
 from farebox.operators.dimensions import snapshot_cities, snapshot_reference, snapshot_zipcodes, zipcode_rows
@@ -24,6 +25,10 @@ from farebox.sources.tables import SourceTables
 from farebox.sources.warehouse import Warehouse
 
 
+# How long replaced table versions stay readable.
+KEEP_VERSIONS = timedelta(days=7)
+
+
 def scratch_warehouse(spark: SparkSession, prefix: str = "farebox") -> Warehouse:
     """A new, empty warehouse namespace rooted under the shared folder."""
     use_utc(spark)
@@ -54,6 +59,16 @@ def enriched(src: SourceTables) -> tuple[Warehouse, EnrichResult]:
     return wh, run_city_enrichment(wh, src.trips(), src.lookup_responses())
 
 
+def load_and_clean_up(wh: Warehouse, trips: DataFrame, moment: int, keep: timedelta = KEEP_VERSIONS) -> LoadResult:
+    """The ride load of the rows landed before ``moment``, as it would have run then.
+
+    Afterwards the table versions replaced more than ``keep`` before it go.
+    """
+    result = run_incremental_load(wh, trips.where(F.col("ingested_at") < micros_literal(moment)), load_micros=moment)
+    wh.remove_replaced(moment - int(keep.total_seconds()) * 1_000_000)
+    return result
+
+
 @contextmanager
 def run_lock(wh: Warehouse, job: str, stale_after: timedelta = timedelta(hours=12)):
     """Hold the job's lock for the duration of a run.
@@ -63,27 +78,39 @@ def run_lock(wh: Warehouse, job: str, stale_after: timedelta = timedelta(hours=1
     records when the run started; a lock older than ``stale_after`` belongs to
     a run that was killed and is taken over.
     """
-    name = wh.name(f"{job}_run_lock")
-    create = f"CREATE TABLE {name} (holder STRING) USING PARQUET TBLPROPERTIES ('run' = '{run_id()}', 'started' = '{now_micros()}')"
+    name, run = wh.name(f"{job}_run_lock"), run_id()
+    create = f"CREATE TABLE {name} (holder STRING) USING PARQUET TBLPROPERTIES ('run' = '{run}', 'started' = '{now_micros()}')"
+
+    def holder() -> dict[str, str]:
+        if not wh.exists(f"{job}_run_lock"):
+            return {}
+        return {row["key"]: row["value"] for row in wh.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
     try:
         wh.spark.sql(create)
     except AnalysisException:
-        properties = {row["key"]: row["value"] for row in wh.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-        if now_micros() - int(properties["started"]) < stale_after.total_seconds() * 1_000_000:
+        if now_micros() - int(holder().get("started", 0)) < stale_after.total_seconds() * 1_000_000:
             raise
-        wh.spark.sql(f"DROP TABLE {name}")
+        wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
         wh.spark.sql(create)
     try:
         yield
     finally:
-        wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # A run that took too long may have lost the lock to another one.
+        if holder().get("run") == run:
+            wh.spark.sql(f"DROP TABLE {name}")
 
 
 def daily_job(wh: Warehouse, src: SourceTables) -> EnrichResult:
-    """The scheduled job: the ride load, then (only if it succeeded) the city enrichment."""
+    """The scheduled job: the ride load, then (only if it succeeded) the city enrichment.
+
+    Table versions that were replaced over a week ago go at the end.
+    """
     with run_lock(wh, "daily_load_and_enrich"):
         run_incremental_load(wh, src.trips())
-        return run_city_enrichment(wh, src.trips(), src.lookup_responses())
+        result = run_city_enrichment(wh, src.trips(), src.lookup_responses())
+        wh.remove_replaced(now_micros() - int(KEEP_VERSIONS.total_seconds()) * 1_000_000)
+        return result
 
 
 def bootstrap_dimensions(

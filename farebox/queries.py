@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import city_key, clean_text, micros_literal, zipcode_key
-from farebox.operators.backfill import landing_day_marks, replayed_rows
+from farebox.operators.backfill import landing_day_marks, quarter_starts
 from farebox.operators.dimensions import (
     city_source,
     date_rows,
@@ -27,7 +27,7 @@ from farebox.operators.dimensions import (
 )
 from farebox.operators.enrichment import latest_per_zip, missing_zips as missing_zip_rows, parse_responses
 from farebox.operators.facts import current_rides as latest_rides, fact_rows, keyed_rides
-from farebox.operators.layout import analyze, cluster_table, fact_layout, recorded_stats
+from farebox.operators.layout import analyze, cluster_table, recorded_size, recorded_stats
 from farebox.operators.marts import fct_rides, reconciliation, small_side
 from farebox.operators.quality import fact_foreign_keys
 from farebox.operators.reports import (
@@ -58,13 +58,14 @@ from farebox.operators.trips import (
 )
 from farebox.plans.enrich import run_city_enrichment, summary_frame, updated_reference
 from farebox.plans.load import load_summary as load_counts
-from farebox.plans.load import now_micros, profile_slice, run_incremental_load, seed_tables
+from farebox.plans.load import now_micros, run_incremental_load, seed_tables
 from farebox.plans.marts import build_marts, publish_staging
-from farebox.plans.runs import bootstrap_dimensions, daily_job, enriched, full_load, given_warehouse
+from farebox.plans.replay import replay_days
+from farebox.plans.runs import bootstrap_dimensions, daily_job, enriched, full_load, given_warehouse, load_and_clean_up
 from farebox.schemas import FACT_COLUMNS, LOOKUP_RESPONSES, NORMALIZED_COLUMNS
 from farebox.session import use_utc
 from farebox.sources.tables import SourceTables
-from farebox.sources.warehouse import FACT
+from farebox.sources.warehouse import FACT, Warehouse
 from farebox.streaming.fact_stream import DAILY_STATE, daily_city_metrics, run_fact_stream, trip_stream
 
 WAREHOUSE_TABLES = ["dim_city", "dim_zipcode", "dim_date", "fact_taxi_rides"]
@@ -355,32 +356,16 @@ def fact_null_zip_rides(spark: SparkSession, folder: str) -> DataFrame:
     return null_zip_rides(wh.table(FACT))
 
 
-def backfill_warehouse(src: SourceTables):
-    """A warehouse loaded as if the nightly load had run once per landing day.
-
-    Writes the per-day watermark history, the replayed rides with their
-    dates and ZIPs, and the final watermark.
-    """
+def backfill_warehouse(src: SourceTables) -> Warehouse:
+    """A warehouse loaded as if the nightly load had run once per landing day."""
     wh = given_warehouse(src, control=False)
-    loaded_at = _now()
-    seed_tables(wh, loaded_at)
-    marks = landing_day_marks(src.trips())
-    wh.publish("watermark_history", marks)
-    marks = wh.spark.table(wh.name("watermark_history"))
-    rows = replayed_rows(src.trips(), marks)
-    wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(rows, loaded_at)).drop("action"))
-    zips = zipcode_rows(zip_universe(rows), wh.table("zip_city_reference"), loaded_at)
-    wh.replace("dim_zipcode", merge_zipcodes(wh.table("dim_zipcode"), zips).drop("action"))
-    wh.fact.replace(fact_layout(fact_rows(rows, loaded_at)), profile_slice(rows).touched_dates)
-    final = marks.agg(F.max(F.unix_micros("watermark_after"))).first()[0]
-    wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), micros_literal(final), loaded_at))
-    return wh, marks
+    replay_days(wh, src.trips())
+    return wh
 
 
 def backfill_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The ride table after replaying the nightly load once per landing day."""
-    wh, _ = backfill_warehouse(_src(spark, folder))
-    return _fact(wh)
+    return _fact(backfill_warehouse(_src(spark, folder)))
 
 
 def lookback_loss_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,6 +404,22 @@ def cluster_layout(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(wh)
 
 
+def version_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each table before and after quarterly loads that are each followed by a clean-up.
+
+    The rows before a load are read from the version it replaced, after the clean-up.
+    """
+    src = _src(spark, folder)
+    wh, tables = given_warehouse(src, control=False), [FACT, "dim_date", "dim_zipcode"]
+    counts = []
+    for moment in quarter_starts(src.trips()):
+        load_and_clean_up(wh, src.trips(), moment)
+        for table in tables:
+            counts.append((moment, table, recorded_size(wh, table)[0], wh.before(table, moment).count()))
+    rows = spark.createDataFrame(counts, "load_ts bigint, table_name string, rows_now bigint, rows_before bigint")
+    return rows.withColumn("load_ts", F.timestamp_micros("load_ts"))
+
+
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics recorded for the enriched warehouse's tables."""
     wh, _ = enriched(_src(spark, folder))
@@ -508,7 +509,7 @@ def dq_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly city metrics over the ride table the daily replay leaves."""
     src = _src(spark, folder)
-    wh, _ = backfill_warehouse(src)
+    wh = backfill_warehouse(src)
     run_city_enrichment(wh, src.trips(), src.lookup_responses())
     return build_marts(wh, run_tests=False).monthly
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -65,11 +66,15 @@ def test_failed_load_leaves_no_staged_rows(spark, monkeypatch):
 def test_stale_lock_is_taken_over(spark):
     wh = scratch_warehouse(spark)
     wh.create()
-    with run_lock(wh, "job"):
+    with ExitStack() as late:
+        late.enter_context(run_lock(wh, "job"))
         with pytest.raises(Exception), run_lock(wh, "job"):
             pass
         with run_lock(wh, "job", stale_after=timedelta(0)):
-            pass
+            # The run that lost the lock must not release it.
+            late.close()
+            with pytest.raises(Exception), run_lock(wh, "job"):
+                pass
 
 
 def test_bootstrap_changes_both_tables_or_none(spark):

@@ -122,6 +122,40 @@ def agg_monthly(fct: DataFrame) -> DataFrame:
     return fct.groupBy("pickup_year", "pickup_month", "pickup_city", "pickup_state").agg(*ride_measures())
 
 
+def ride_sums() -> list[Column]:
+    """Measures that add up over days and cities, from which ``figures`` follow."""
+    seconds = F.col("trip_duration_seconds")
+    return [
+        F.count(F.lit(1)).alias("ride_count"),
+        F.sum(F.col("fare_amount").cast("decimal(38,2)")).alias("fare_sum"),
+        F.sum(seconds.cast("decimal(38,0)")).alias("duration_sum"),
+        F.count(seconds).alias("duration_count"),
+    ]
+
+
+def figures() -> list[Column]:
+    """The measures of ``ride_measures`` from summed ``ride_sums``.
+
+    avg_fare is the fare mean carried to six decimals, then to two, both half up;
+    avg_trip_seconds the duration mean rounded half up. Both come from exact
+    integer arithmetic on the sums.
+    """
+    cents = (F.col("fare_sum") * F.lit(100)).cast("decimal(38,0)")
+    micro_units = div_half_up(cents * F.lit(10_000), F.col("ride_count"))
+    seconds = F.when(F.col("duration_count") > 0, div_half_up(F.col("duration_sum"), F.col("duration_count")).cast("double"))
+    return [
+        F.col("ride_count"),
+        F.col("fare_sum").cast("decimal(22,2)").alias("total_fare"),
+        (div_half_up(micro_units, F.lit(10_000)) / F.lit(100)).cast("decimal(13,2)").alias("avg_fare"),
+        seconds.alias("avg_trip_seconds"),
+    ]
+
+
+def summed(sums: DataFrame, *group: str | Column) -> DataFrame:
+    """Rows of ``ride_sums`` added up per group."""
+    return sums.groupBy(*group).agg(*[F.sum(name).alias(name) for name in ("ride_count", "fare_sum", "duration_sum", "duration_count")])
+
+
 def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     """Daily city figures that were added, removed or changed between two aggregates.
 

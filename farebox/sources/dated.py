@@ -8,6 +8,10 @@ all partitions, current and replaced, is kept beside it as a small Parquet table
 that list and never lists, registers or counts the files of other dates.
 
 Replaced partitions stay readable (``before``) until ``remove_replaced``.
+
+A table that is built whole and refreshed by date later needs no folder per date
+(``folders=False``): its writes are single folders, and the view leaves out the
+rows of dates that a later write replaced. Building it anew drops those rows.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,10 +53,6 @@ class Partition:
     added_at: int
     replaced_at: int | None = None
 
-    @property
-    def spec(self) -> str:
-        return f"{'NULL' if self.date_key is None else self.date_key}, {VERSION}={quoted(self.version)}"
-
 
 def in_dates(key: Column, dates: Iterable[int | None]) -> Column:
     """Whether a date key is one of ``dates``, which may hold None."""
@@ -62,10 +62,10 @@ def in_dates(key: Column, dates: Iterable[int | None]) -> Column:
 
 
 class DatedTable:
-    """One such table. ``key`` is its partition column, an int like 20250131 or null."""
+    """One such table. ``key`` is the column of dates, ints like 20250131 or null."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str):
-        self.wh, self.name, self.schema, self.key = warehouse, name, schema, key
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str, folders: bool = True):
+        self.wh, self.name, self.schema, self.key, self.folders = warehouse, name, schema, key, folders
         self.files = f"{warehouse.name(name)}_files"
         self._read: tuple[str, list[Partition]] | None = None
 
@@ -86,13 +86,22 @@ class DatedTable:
     def current(self) -> list[Partition]:
         return [part for part in self.partitions() if part.replaced_at is None]
 
+    def changed_since(self, state: str) -> set[int | None]:
+        """Dates written since the table's ``partitions`` property was ``state``."""
+        then = self.wh.spark.read.schema(LIST).parquet(state).where("replaced_at is null")
+        return {date for date, _ in {(part.date_key, part.version) for part in self.current()} ^ {(row.date_key, row.version) for row in then.collect()}}
+
     def frame(self) -> DataFrame:
-        """The current rows, without the partition column."""
+        """The current rows, without the column of dates."""
         return self.wh.spark.table(self.wh.name(self.name)).select(*self.schema.fieldNames())
 
+    def rows(self) -> DataFrame:
+        """The current rows with the column of dates."""
+        return self.wh.spark.table(self.wh.name(self.name))
+
     def dates(self, keys: Iterable[int | None]) -> DataFrame:
-        """The current rows of some dates, with the partition column; reads no other files."""
-        return self.wh.spark.table(self.wh.name(self.name)).where(in_dates(F.col(self.key), keys))
+        """The current rows of some dates, with the column of dates; reads no other dates' folders."""
+        return self.rows().where(in_dates(F.col(self.key), keys))
 
     def before(self, moment: int) -> DataFrame:
         """The rows as they were before the first write at or after ``moment``."""
@@ -119,7 +128,7 @@ class DatedTable:
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema.fields)
         self.wh.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.files} ({columns}, `{self.key}` int, {VERSION} string) USING PARQUET"
-            f" PARTITIONED BY ({self.key}, {VERSION}) LOCATION {quoted(self.wh.new_folder(self.name))}"
+            f" PARTITIONED BY ({f'{self.key}, ' if self.folders else ''}{VERSION}) LOCATION {quoted(self.wh.new_folder(self.name))}"
         )
         self._publish([])
 
@@ -140,36 +149,52 @@ class DatedTable:
 
     def _sizes(self, folder: str) -> dict[int | None, tuple[int, int]]:
         """Rows and bytes of each date in a folder just written (one row per date)."""
-        files = self.wh.spark.read.schema(f"{self.key} int").parquet(folder).groupBy(self.key, "_metadata.file_path", "_metadata.file_size").count()
-        return {row[0]: (row[1], row[2]) for row in files.groupBy(self.key).agg(F.sum("count"), F.sum("file_size")).collect()}
+        files = self.wh.spark.read.schema(f"{self.key} int").parquet(folder)
+        files = files.groupBy(self.key, "_metadata.file_path", "_metadata.file_size").agg(F.count("*").alias("rows"))
+        # A file of several dates counts for each by its rows.
+        share = F.col("file_size") * F.col("rows") / F.sum("rows").over(Window.partitionBy("file_path"))
+        sizes = files.withColumn("share", share).groupBy(self.key).agg(F.sum("rows"), F.round(F.sum("share")).cast("bigint"))
+        return {row[0]: (row[1], row[2]) for row in sizes.collect()}
+
+    def _specs(self, parts: Iterable[Partition]) -> dict[str, str]:
+        """The catalog's partitions that hold ``parts``, with their folders."""
+        dates = (f"{self.key}={'NULL' if part.date_key is None else part.date_key}, " if self.folders else "" for part in parts)
+        return {f"PARTITION ({date}{VERSION}={quoted(part.version)})": part.folder for date, part in zip(dates, parts)}
 
-    def replace(self, content: DataFrame, keys: Iterable[int | None]) -> None:
-        """Replace the listed dates with ``content``, all at once.
+    def replace(self, content: DataFrame, keys: Iterable[int | None] | None = None) -> None:
+        """Replace the listed dates (all if None) with ``content``, all at once.
 
         ``content`` holds the complete new rows of exactly those dates, with the
-        partition column (it may read them). A date without rows ends empty.
+        column of dates (it may read them). A date without rows ends empty.
         """
-        keys = set(keys)
-        if not keys:
+        keys = None if keys is None else set(keys)
+        if keys == set():
             return
         folder = self.wh.new_folder(self.name)
-        content.select(*self.schema.fieldNames(), self.key).write.partitionBy(self.key).parquet(folder)
+        writer = content.select(*self.schema.fieldNames(), self.key).write
+        (writer.partitionBy(self.key) if self.folders else writer).parquet(folder)
         moment, parts = self.wh.now(), self.partitions()
         version = folder.rpartition("/")[2]
-        places = {key: f"{folder}/{self.key}={NULL_PARTITION if key is None else key}" for key in keys}
-        added = [Partition(key, version, places[key], *size, moment) for key, size in self._sizes(folder).items()]
+        added = []
+        for key, size in self._sizes(folder).items():
+            place = f"{folder}/{self.key}={NULL_PARTITION if key is None else key}" if self.folders else folder
+            added.append(Partition(key, version, place, *size, moment))
         if added:
-            specs = (f"PARTITION ({self.key}={part.spec}) LOCATION {quoted(part.folder)}" for part in added)
-            self.wh.spark.sql(f"ALTER TABLE {self.files} ADD " + " ".join(specs))
-        replaced = [replace(part, replaced_at=moment) if part.replaced_at is None and part.date_key in keys else part for part in parts]
-        self._publish(replaced + added)
+            specs = " ".join(f"{spec} LOCATION {quoted(place)}" for spec, place in self._specs(added).items())
+            self.wh.spark.sql(f"ALTER TABLE {self.files} ADD {specs}")
+        gone = {part for part in parts if part.replaced_at is None and (keys is None or part.date_key in keys)}
+        self._publish([replace(part, replaced_at=moment) if part in gone else part for part in parts] + added)
 
     def remove_replaced(self, before: int) -> list[str]:
         """Forget partitions replaced before the given moment; returns their folders."""
         parts = self.partitions()
         expired = [part for part in parts if part.replaced_at is not None and part.replaced_at < before]
+        if not self.folders:  # A folder goes when nothing in it is needed.
+            used = {part.folder for part in parts if part not in expired}
+            expired = [part for part in expired if part.folder not in used]
         if expired:
-            specs = ", ".join(f"PARTITION ({self.key}={part.spec})" for part in expired)
-            self.wh.spark.sql(f"ALTER TABLE {self.files} DROP IF EXISTS {specs}")
+            specs = self._specs(expired)
+            self.wh.spark.sql(f"ALTER TABLE {self.files} DROP IF EXISTS {', '.join(specs)}")
             self._publish([part for part in parts if part not in expired])
-        return [part.folder for part in expired]
+            return list(specs.values())
+        return []

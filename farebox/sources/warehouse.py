@@ -7,9 +7,9 @@ pointed at it afterwards, which is a single metadata operation.
 
 * Unpartitioned tables (control table, reference, dimensions) are replaced
   whole: ``ALTER TABLE ... SET LOCATION`` swaps the version.
-* The ride fact and the ride marts have one partition per ride date (the pickup
-  date, or the dropoff date of a ride without pickup time). A write replaces only
-  the dates it touches; see ``farebox.sources.dated``.
+* The ride fact has one partition per ride date (the pickup date, or the dropoff
+  date of a ride without pickup time), and the ride marts are kept by pickup date.
+  A write replaces only the dates it touches; see ``farebox.sources.dated``.
 
 Replaced versions stay readable (``before``) until ``remove_replaced`` is told
 that nobody needs them any more.
@@ -90,10 +90,10 @@ class Warehouse:
         """The table's current content (with its declared column order)."""
         return self.spark.table(self.name(table)).select(*TABLES[table].fieldNames())
 
-    def dated(self, table: str, schema: StructType) -> DatedTable:
-        """A further table with one partition per ride date, created if absent."""
+    def dated(self, table: str, schema: StructType, key: str) -> DatedTable:
+        """A further table that is refreshed by date, created if absent."""
         if table not in self._dated:
-            self._dated[table] = DatedTable(self, table, schema, FACT_PARTITION)
+            self._dated[table] = DatedTable(self, table, schema, key, folders=False)
         if not self.exists(table):
             self._dated[table].create()
         return self._dated[table]

@@ -14,7 +14,8 @@ decides what is new.
 Optionally the job keeps a daily per-city aggregate current. Its state holds
 additive measures (count, fare sum, duration sum and count) per ride date,
 pickup date, city and state. After a batch the rows of the touched ride dates
-are computed anew from the stored rides, which reads only those partitions.
+are computed anew from the stored rides and replace theirs; other dates are
+neither read nor written.
 The published figures are summed from the state, so they equal the batch
 aggregate over the whole fact.
 """
@@ -25,14 +26,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox import schemas
 from farebox.functions import micros_literal, trip_duration_seconds
-from farebox.functions.arithmetic import div_half_up
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, zip_universe, zipcode_rows
-from farebox.operators.marts import small_side, zip_cities
+from farebox.operators.marts import figures, ride_sums, small_side, summed, zip_cities
 from farebox.operators.trips import normalize_trips
 from farebox.plans.load import now_micros, profile_slice, seed_tables, upsert_rides
+from farebox.sources.dated import DatedTable
 from farebox.sources.warehouse import FACT_PARTITION, Warehouse
 
 DAILY_STATE = "agg_rides_daily_by_city_state"
@@ -61,14 +63,9 @@ def trip_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
-def _state_table(wh: Warehouse) -> DataFrame:
-    if wh.exists(DAILY_STATE):
-        return wh.spark.table(wh.name(DAILY_STATE))
-    return wh.spark.createDataFrame(
-        [],
-        f"{FACT_PARTITION} int, pickup_date date, pickup_city string, pickup_state string, ride_count bigint, "
-        "fare_sum decimal(38,2), duration_sum decimal(38,0), duration_count bigint",
-    )
+def _state_table(wh: Warehouse) -> DatedTable:
+    columns = "pickup_date date, pickup_city string, pickup_state string, ride_count bigint, fare_sum decimal(38,2), "
+    return wh.dated(DAILY_STATE, StructType.fromDDL(columns + "duration_sum decimal(38,0), duration_count bigint"), FACT_PARTITION)
 
 
 @dataclass
@@ -112,16 +109,8 @@ class BatchMerger:
             dates, stored["pickup_date_key"] == dates["__d"], "left"
         )
         seconds = trip_duration_seconds(F.col("pickup_ts"), F.col("dropoff_ts"))
-        fresh = rides.groupBy(FACT_PARTITION, *GROUP).agg(
-            F.count(F.lit(1)).alias("ride_count"),
-            F.sum(F.col("fare_amount").cast("decimal(38,2)")).alias("fare_sum"),
-            F.sum(seconds.cast("decimal(38,0)")).alias("duration_sum"),
-            F.count(seconds).alias("duration_count"),
-        )
-        state = _state_table(wh)
-        key = F.coalesce(F.col(FACT_PARTITION), F.lit(-1))
-        kept = state.where(~key.isin([-1 if k is None else k for k in touched]))
-        wh.publish(DAILY_STATE, kept.unionByName(fresh))
+        fresh = rides.withColumn("trip_duration_seconds", seconds).groupBy(FACT_PARTITION, *GROUP).agg(*ride_sums())
+        _state_table(wh).replace(fresh, touched)
 
 
 def run_fact_stream(
@@ -145,27 +134,8 @@ def run_fact_stream(
 
 
 def daily_city_metrics(state: DataFrame) -> DataFrame:
-    """The daily per-city aggregate derived from the additive state.
-
-    avg_fare is the fare mean carried to six decimals, then to two, both
-    half up; avg_trip_seconds the duration mean rounded half up. Both come
-    from exact integer arithmetic on the sums.
-    """
-    sums = ("ride_count", "fare_sum", "duration_sum", "duration_count")
-    totals = state.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in sums])
-    cents = (F.col("fare_sum") * F.lit(100)).cast("decimal(38,0)")
-    micro_units = div_half_up(cents * F.lit(10_000), F.col("ride_count"))
-    avg_fare = (div_half_up(micro_units, F.lit(10_000)) / F.lit(100)).cast("decimal(13,2)")
-    avg_seconds = F.when(
-        F.col("duration_count") > 0, div_half_up(F.col("duration_sum"), F.col("duration_count")).cast("double")
-    )
-    return totals.select(
-        *GROUP,
-        F.col("ride_count"),
-        F.col("fare_sum").cast("decimal(22,2)").alias("total_fare"),
-        avg_fare.alias("avg_fare"),
-        avg_seconds.alias("avg_trip_seconds"),
-    )
+    """The daily per-city aggregate derived from the additive state."""
+    return summed(state, *GROUP).select(*GROUP, *figures())
 
 
 __all__ = ["BatchMerger", "daily_city_metrics", "run_fact_stream", "trip_stream"]

@@ -72,6 +72,9 @@ def fact_rows(slice_rows: DataFrame, loaded_at: Column) -> DataFrame:
 
 
 def merge_rides(fact: DataFrame, rides: DataFrame) -> DataFrame:
-    """Upsert on ride_key: matched rides take the source values, new rides are inserted."""
+    """Upsert on ride_key: matched rides take the source values, new rides are inserted.
+
+    ``rides`` has one row per ride_key, as ``fact_rows`` returns them.
+    """
     update = WhenMatched({c: s(c) for c in FACT_COLUMNS[1:] + ["dw_loaded_at"]})
-    return merge_into(fact, rides, ["ride_key"], [update], Insert())
+    return merge_into(fact, rides, ["ride_key"], [update], Insert(), distinct_keys=True)

@@ -9,7 +9,7 @@ result serves both the pickup and the dropoff role.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import trip_duration_seconds
@@ -178,6 +178,62 @@ def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _smallest_reaching(percent: int, value: str) -> Column:
+    """The smallest value that at least so many percent of the non-null ones don't exceed."""
+    return F.min(F.when((F.col("kind") == value) & (F.col("up_to") * 100 >= F.col("total") * percent), F.col("value")))
+
+
+def monthly_report(fct: DataFrame) -> DataFrame:
+    """Rides, typical fare, long trips, growth and rank of each pickup city and month.
+
+    Groups are those of the monthly aggregate. Medians come from counts of equal
+    fares and durations, which are exact, shrink before the shuffle and do not grow
+    with a city's rides.
+    """
+    group = ["pickup_year", "pickup_month", "pickup_city", "pickup_state"]
+    cents = (F.col("fare_amount") * 100).cast("bigint")
+    values = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (("fare", cents), ("seconds", F.col("trip_duration_seconds")))]
+    counts = fct.select(*group, F.inline(F.array(*values))).groupBy(*group, "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Nulls come last and count for the rides alone.
+    ordered = Window.partitionBy(*group, "kind").orderBy(F.col("value").asc_nulls_last())
+    known = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+    counts = counts.withColumns({"up_to": F.sum("n").over(ordered), "total": known.over(Window.partitionBy(*group, "kind"))})
+    months = counts.groupBy(*group).agg(
+        F.sum(F.when(F.col("kind") == "fare", F.col("n"))).alias("ride_count"),
+        (_smallest_reaching(50, "fare").cast("decimal(20,0)") / 100).cast("decimal(12,2)").alias("median_fare"),
+        _smallest_reaching(95, "seconds").alias("p95_trip_seconds"),
+    )
+    month = F.col("pickup_year") * 12 + F.col("pickup_month")
+    before = F.sum("ride_count").over(Window.partitionBy("pickup_city", "pickup_state").orderBy(month).rangeBetween(-1, -1))
+    rank = F.rank().over(Window.partitionBy("pickup_year", "pickup_month").orderBy(F.desc("ride_count")))
+    return months.select(
+        "*", F.when(month.isNotNull(), F.coalesce(before, F.lit(0))).alias("previous_rides"), rank.cast("bigint").alias("city_rank")
+    )
+
+
+def city_flows(fct: DataFrame) -> DataFrame:
+    """Rides from each city to each other per month, with those in the opposite direction.
+
+    Rides are counted per direction first; each count is then listed under both
+    directions, so null cities meet like any other and no join is needed.
+    """
+    ends = [["pickup_city", "pickup_state"], ["dropoff_city", "dropoff_state"]]
+    group = ["pickup_year", "pickup_month", *ends[0], *ends[1]]
+    flows = fct.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fare"))
+
+    def listed(places: list[str], rides: Column, fare: Column, returns: Column) -> Column:
+        sums = [rides.cast("bigint").alias("ride_count"), fare.cast("decimal(22,2)").alias("total_fare"), returns.cast("bigint").alias("return_rides")]
+        return F.struct(*[F.col(place).alias(name) for place, name in zip(places, group[2:])], *sums)
+
+    there = listed([*ends[0], *ends[1]], F.col("n"), F.col("fare"), F.lit(0))
+    back = listed([*ends[1], *ends[0]], F.lit(0), F.lit(None), F.col("n"))
+    both = flows.select(*group[:2], F.inline(F.array(there, back)))
+    totals = both.groupBy(*group).agg(
+        F.sum("ride_count").alias("ride_count"), F.sum("total_fare").cast("decimal(22,2)").alias("total_fare"), F.sum("return_rides").alias("return_rides")
+    )
+    return totals.where("ride_count > 0")
+
+
 def reconciliation(fact: DataFrame, fct: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Ride count and fare total of the fact, the mart and both aggregates side by side."""
     dec = "decimal(22,2)"

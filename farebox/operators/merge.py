@@ -11,7 +11,8 @@ so that any sink can publish it; nothing is deleted. Semantics:
 * null keys never match, as in SQL ``MERGE`` (``null_safe`` changes that);
 * when the merge can update, two or more source rows meeting one target row
   raise an error instead of producing an arbitrary result. The check sits in a
-  filter so that no action can prune it away.
+  filter so that no action can prune it away. Repeated keys are counted by partial
+  aggregation and their rows never meet in one task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "action"
@@ -80,13 +81,17 @@ def merge_into(
     insert: Insert | None = Insert(),
     *,
     null_safe: bool = False,
+    distinct_keys: bool = False,
     action_column: str = ACTION,
 ) -> DataFrame:
     """New content of ``target`` after merging ``source`` on key columns ``on``.
 
     The result has the target's columns plus ``action_column`` with
-    'updated', 'inserted' or 'unchanged'.
+    'updated', 'inserted' or 'unchanged'. ``distinct_keys`` says that the source
+    has no key twice, which saves counting them.
     """
+    if when_matched and not distinct_keys:
+        return _merge_counted(target, source, on, when_matched, insert, null_safe, action_column)
     columns = target.columns
     source_columns = set(source.columns)
 
@@ -114,32 +119,17 @@ def merge_into(
         return kept.unionByName(new_rows)
 
     tgt = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
-    src = source.withColumn(_IN_SOURCE, F.lit(True))
-    # Rows per key in the source; partitioned by the join keys, so the join
-    # reuses this exchange instead of shuffling the source again.
-    if null_safe:
-        src = src.withColumn(_SOURCE_ROWS, F.count(F.lit(1)).over(Window.partitionBy(*on)))
-    else:
-        src = src.withColumn(
-            _SOURCE_ROWS,
-            F.when(
-                reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on]),
-                F.count(F.lit(1)).over(Window.partitionBy(*on)),
-            ).otherwise(F.lit(1)),
-        )
-    src = src.alias("s")
+    src = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
     joined = tgt.join(src, _key_condition(on, null_safe), "full_outer")
 
     in_t = F.coalesce(F.col(f"t.{_IN_TARGET}"), F.lit(False))
     in_s = F.coalesce(F.col(f"s.{_IN_SOURCE}"), F.lit(False))
     matched = in_t & in_s
-    conflict = matched & (F.col(f"s.{_SOURCE_ROWS}") > 1)
-    joined = joined.where(
-        F.when(
-            conflict,
-            F.raise_error(F.lit(f"merge conflict: several source rows match one target row on {list(on)}")),
-        ).otherwise(F.lit(True))
-    )
+    if _SOURCE_ROWS in source_columns:
+        several = F.col(f"s.{_SOURCE_ROWS}") > 1
+        error = F.raise_error(F.lit(f"merge conflict: several source rows match one target row on {list(on)}"))
+        # Rows of repeated keys are inserted apart; here they only show conflicts.
+        joined = joined.where(F.when(matched & several, error).otherwise(~F.coalesce(several & ~in_t, F.lit(False))))
 
     # Index of the first matched clause that applies (null when none does).
     applied = F.lit(None).cast("int")
@@ -169,6 +159,35 @@ def merge_into(
     return joined.select(*out, action.alias(action_column))
 
 
+def _merge_counted(
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    when_matched: Sequence[WhenMatched],
+    insert: Insert | None,
+    null_safe: bool,
+    action_column: str,
+) -> DataFrame:
+    """``merge_into`` for a source that may repeat keys.
+
+    The source is reduced to one row per key with the number of its rows. Rows of
+    repeated keys can only be inserted, or fail the merge, so they need no
+    place beside each other; nor do rows with a null key.
+    """
+    usable = F.lit(True) if null_safe else reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])
+    row = F.first(F.struct(*source.columns)).alias("row")
+    per_key = source.where(usable).groupBy(*on).agg(row, F.count(F.lit(1)).alias(_SOURCE_ROWS)).select("row.*", _SOURCE_ROWS)
+    merged = merge_into(
+        target, per_key, on, when_matched, insert, null_safe=null_safe, distinct_keys=True, action_column=action_column
+    )
+    if insert is None:
+        return merged
+    repeated = per_key.where(F.col(_SOURCE_ROWS) > 1).select(*on).alias("t")
+    others = source.alias("s").join(repeated, _key_condition(on, null_safe), "left_semi").unionByName(source.where(~usable))
+    added = merge_into(target, others, on, (), insert, null_safe=null_safe, action_column=action_column)
+    return merged.unionByName(added.where(F.col(action_column) == "inserted"))
+
+
 def conflicting_keys(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys present in ``target`` that two or more ``source`` rows carry.
 

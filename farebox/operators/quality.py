@@ -33,11 +33,6 @@ def check_unique(df: DataFrame, model: str, column: str) -> DataFrame:
     return _row(repeated, model, column, "unique")
 
 
-def check_not_null(df: DataFrame, model: str, column: str) -> DataFrame:
-    """Rows where ``column`` is null."""
-    return _row(df.agg(F.count_if(F.col(column).isNull()).alias("failures")), model, column, "not_null")
-
-
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str, model: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` matches no ``key`` of ``parent``."""
     keys = parent.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
@@ -61,17 +56,24 @@ def unique_tests(stg: dict[str, DataFrame], fct: DataFrame) -> DataFrame:
     )
 
 
+def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """Rows where each of the columns is null, from one scan."""
+    counts = df.agg(*[F.count_if(F.col(column).isNull()).alias(column) for column in columns])
+    rows = [F.struct(F.lit(column).alias("column_name"), F.col(column).alias("failures")) for column in columns]
+    tests = counts.select(F.inline(F.array(*rows)))
+    return tests.select(F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures")
+
+
 def not_null_tests(stg: dict[str, DataFrame], fct: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
     return union_all(
         [
-            check_not_null(stg["stg_taxi__rides"], "stg_taxi__rides", "ride_key"),
-            check_not_null(stg["stg_taxi__cities"], "stg_taxi__cities", "city_key"),
-            check_not_null(stg["stg_taxi__zipcodes"], "stg_taxi__zipcodes", "zipcode_key"),
-            check_not_null(stg["stg_taxi__dates"], "stg_taxi__dates", "date_key"),
-            check_not_null(fct, "fct_rides", "ride_key"),
-            check_not_null(fct, "fct_rides", "fare_amount"),
-            check_not_null(daily, "agg_rides_daily_by_city", "ride_count"),
-            check_not_null(monthly, "agg_rides_monthly_by_city", "ride_count"),
+            check_not_null(stg["stg_taxi__rides"], "stg_taxi__rides", ["ride_key"]),
+            check_not_null(stg["stg_taxi__cities"], "stg_taxi__cities", ["city_key"]),
+            check_not_null(stg["stg_taxi__zipcodes"], "stg_taxi__zipcodes", ["zipcode_key"]),
+            check_not_null(stg["stg_taxi__dates"], "stg_taxi__dates", ["date_key"]),
+            check_not_null(fct, "fct_rides", ["ride_key", "fare_amount"]),
+            check_not_null(daily, "agg_rides_daily_by_city", ["ride_count"]),
+            check_not_null(monthly, "agg_rides_monthly_by_city", ["ride_count"]),
         ]
     )
 

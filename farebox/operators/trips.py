@@ -27,12 +27,13 @@ from farebox.functions import (
 from farebox.schemas import NORMALIZED_COLUMNS
 
 
-def normalize_trips(trips: DataFrame) -> DataFrame:
+def normalize_trips(trips: DataFrame, *further: str) -> DataFrame:
     """Typed trip rows: timestamps, five-character ZIP text, DECIMAL(12,2) fare, event time.
 
     One output row per input row; ``raw_fare_missing`` is kept so that the
     fact load can drop rows whose raw fare is null (the test is on the raw
     value, before the cast). A source without ``ingested_at`` gives nulls there.
+    ``further`` source columns are passed through.
     """
     pickup = F.col("tpep_pickup_datetime").cast("timestamp")
     dropoff = F.col("tpep_dropoff_datetime").cast("timestamp")
@@ -45,6 +46,7 @@ def normalize_trips(trips: DataFrame) -> DataFrame:
         event_time(pickup, dropoff).alias("event_ts"),
         (F.col("ingested_at") if "ingested_at" in trips.columns else F.lit(None).cast("timestamp")).alias("ingested_at"),
         F.col("fare_amount").isNull().alias("raw_fare_missing"),
+        *further,
     )
 
 
@@ -114,6 +116,11 @@ def incremental_slice(trips: DataFrame, watermark: Watermark) -> DataFrame:
     return normalize_trips(after_cutoff(trips, watermark.cutoff_micros))
 
 
+def plausible(rows: DataFrame) -> DataFrame:
+    """Normalised rows whose event had happened when they landed; others are clock faults."""
+    return rows.where(F.col("event_ts") <= F.col("ingested_at"))
+
+
 def source_high_water(trips: DataFrame) -> DataFrame:
     """One row: max_event_ts over all rows, or the sentinel for an empty source.
 

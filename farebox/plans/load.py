@@ -41,6 +41,10 @@ from farebox.session import now_micros
 from farebox.sources.warehouse import FACT, FACT_PARTITION, Warehouse, ride_date_key
 
 
+# Property of the control table: "true" if clock faults must not move the watermark.
+PLAUSIBLE_ONLY = "plausible_events_only"
+
+
 @dataclass(frozen=True)
 class SliceProfile:
     """What the driver needs to know about a slice: its high-water mark and
@@ -50,16 +54,18 @@ class SliceProfile:
     touched_dates: list[int | None]
 
 
-def profile_slice(slice_rows: DataFrame) -> SliceProfile:
+def profile_slice(slice_rows: DataFrame, checked: bool = False) -> SliceProfile:
     """One aggregation over the slice, grouped by ride date key.
 
+    With ``checked``, events later than their landing do not count as high water.
     The result has one row per ride date (a bounded, small set), so it is
     collected to the driver.
     """
+    counts = F.col("event_ts") <= F.col("ingested_at") if checked else F.lit(True)
     rows = (
         slice_rows.groupBy(ride_date_key(date_key(F.col("pickup_ts")), date_key(F.col("dropoff_ts"))).alias(FACT_PARTITION))
         .agg(
-            F.max(F.unix_micros("event_ts")).alias("high"),
+            F.max(F.when(counts, F.unix_micros("event_ts"))).alias("high"),
             F.max((~F.col("raw_fare_missing")).cast("int")).alias("has_ride"),
         )
         .collect()
@@ -125,13 +131,14 @@ def _load(
         reference = wh.table("zip_city_reference")
 
     mark = read_watermark(wh.table("etl_watermark"), lookback, process)
+    checked = wh.property("etl_watermark", PLAUSIBLE_ONLY) == "true"
     slice_rows = incremental_slice(trips, mark)
     if mark.cutoff_micros >= SENTINEL_MICROS:
         # A watermark slice is written once and read by every later step, so
         # the source is scanned once per load. The first load takes every
         # row; it reads the source directly rather than copying all of it.
         slice_rows = wh.stage("slice", slice_rows)
-    profile = profile_slice(slice_rows)
+    profile = profile_slice(slice_rows, checked)
 
     wh.replace("dim_date", merge_dates(wh.table("dim_date"), date_rows(slice_rows, loaded_at)).drop("action"))
     if stop_after == "dim_date":
@@ -146,6 +153,8 @@ def _load(
 
     if profile.high_water_micros is not None:
         high = micros_literal(profile.high_water_micros)
+    elif checked:
+        high = micros_literal(mark.mark_micros)
     else:
         high = micros_literal(source_high_water(trips).select(F.unix_micros("max_event_ts")).first()[0])
     wh.replace("etl_watermark", advance_watermark(wh.table("etl_watermark"), high, loaded_at, process))

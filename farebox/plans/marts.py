@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions import date_key
 from farebox.operators.marts import fct_rides, figures, restated_figures, ride_sums, summed
 from farebox.operators.quality import suite
-from farebox.sources.dated import in_dates, quoted
+from farebox.sources.dated import in_dates
 from farebox.sources.warehouse import Warehouse
 
 STAGING = {
@@ -99,7 +99,7 @@ def _publish_months(wh: Warehouse, daily: DataFrame) -> DataFrame:
 
 def _finish(wh: Warehouse, rides_state: str) -> None:
     """Note which rides the marts hold. A stop before this makes the next refresh build them anew."""
-    wh.spark.sql(f"ALTER VIEW {wh.name(AGG_DAILY)} SET TBLPROPERTIES ('{BUILT_FROM}' = {quoted(rides_state)})")
+    wh.set_property(AGG_DAILY, BUILT_FROM, rides_state)
 
 
 def build_marts(wh: Warehouse, run_tests: bool = True) -> Marts:
@@ -133,12 +133,12 @@ def refresh_marts(wh: Warehouse) -> DataFrame:
     alone: after a change of cities or ZIPs use ``build_marts``.
     """
     built_from = wh.fact.properties()["partitions"]
-    before = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name(AGG_DAILY)}").where(F.col("key") == BUILT_FROM).first() if wh.exists(AGG_DAILY) else None
+    before = wh.property(AGG_DAILY, BUILT_FROM) if wh.exists(AGG_DAILY) else None
     if before is None:
         build_marts(wh, run_tests=False)
     stg = publish_staging(wh)
     stored = wh.dated(FCT_RIDES, _mart_rides(stg, stg["stg_taxi__rides"]).drop(MART_DATE).schema, MART_DATE)
-    changed = wh.fact.changed_since(before["value"]) if before else set()
+    changed = wh.fact.changed_since(before) if before else set()
     rides = wh.fact.dates(changed)
     # Rides without pickup time are on their dropoff date in the fact, and without date here.
     known = stored.dates({*changed, None}).select("ride_key")

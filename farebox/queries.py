@@ -28,7 +28,8 @@ from farebox.operators.dimensions import (
 from farebox.operators.enrichment import latest_per_zip, missing_zips as missing_zip_rows, parse_responses
 from farebox.operators.facts import current_rides as latest_rides, fact_rows, keyed_rides
 from farebox.operators.layout import analyze, cluster_table, recorded_size, recorded_stats
-from farebox.operators.marts import fct_rides, reconciliation, small_side
+from farebox.operators.fares import audit_fares
+from farebox.operators.marts import city_flows as flows_of, fct_rides, monthly_report, reconciliation, small_side
 from farebox.operators.quality import fact_foreign_keys
 from farebox.operators.reports import (
     distinct_rides_approx as approx_distinct_rides,
@@ -60,6 +61,7 @@ from farebox.plans.enrich import run_city_enrichment, summary_frame, updated_ref
 from farebox.plans.load import load_summary as load_counts
 from farebox.plans.load import now_micros, run_incremental_load, seed_tables
 from farebox.plans.marts import build_marts, publish_staging
+from farebox.plans.repair import recover_lost_rides
 from farebox.plans.replay import replay_days
 from farebox.plans.runs import bootstrap_dimensions, daily_job, enriched, full_load, given_warehouse, load_and_clean_up
 from farebox.schemas import FACT_COLUMNS, LOOKUP_RESPONSES, NORMALIZED_COLUMNS
@@ -68,6 +70,8 @@ from farebox.sources.tables import SourceTables
 from farebox.sources.warehouse import FACT, Warehouse
 from farebox.streaming.fact_stream import DAILY_STATE, daily_city_metrics, run_fact_stream, trip_stream
 
+# 2025-07-01 00:00:00 UTC: rides landed before are learned from, later ones audited.
+AUDIT_START = 1_751_328_000_000_000
 WAREHOUSE_TABLES = ["dim_city", "dim_zipcode", "dim_date", "fact_taxi_rides"]
 
 
@@ -165,6 +169,11 @@ def invalid_zip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return impossible_zip_rows(_src(spark, folder).trips())
 
 
+def fare_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides landed since July 2025 beside the fare that earlier rides suggest."""
+    return audit_fares(_src(spark, folder).trips(), AUDIT_START)
+
+
 def zip_universe_query(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ZIP texts of all rides."""
     return zip_universe(normalize_trips(_src(spark, folder).trips()))
@@ -368,6 +377,12 @@ def backfill_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(backfill_warehouse(_src(spark, folder)))
 
 
+def lost_ride_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates that gain rides when everything the daily replay lost is loaded, and the repaired watermark."""
+    src = _src(spark, folder)
+    return recover_lost_rides(backfill_warehouse(src), src.trips())
+
+
 def lookback_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rides the daily replay never loads although the full load has them.
 
@@ -462,6 +477,16 @@ def agg_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _marts(spark, folder)[1].monthly
 
 
+def city_month_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical fare, long trips, growth and rank of each pickup city per month."""
+    return monthly_report(_marts(spark, folder)[1].fct_rides)
+
+
+def city_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides between cities per month beside those in the opposite direction."""
+    return flows_of(_marts(spark, folder)[1].fct_rides)
+
+
 def staging_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view of the ride fact."""
     wh, _ = enriched(_src(spark, folder))

@@ -90,6 +90,15 @@ class Warehouse:
         """The table's current content (with its declared column order)."""
         return self.spark.table(self.name(table)).select(*TABLES[table].fieldNames())
 
+    def property(self, table: str, key: str) -> str | None:
+        """One of a table's properties in the catalog."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return next((row["value"] for row in rows if row["key"] == key), None)
+
+    def set_property(self, table: str, key: str, value: str) -> None:
+        kind = "VIEW" if table in self._dated else "TABLE"
+        self.spark.sql(f"ALTER {kind} {self.name(table)} SET TBLPROPERTIES ({quoted(key)} = {quoted(value)})")
+
     def dated(self, table: str, schema: StructType, key: str) -> DatedTable:
         """A further table that is refreshed by date, created if absent."""
         if table not in self._dated:

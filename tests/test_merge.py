@@ -73,3 +73,21 @@ def test_conflicting_keys_lists_only_target_keys(spark):
     target = spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA)
     source = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("z", 1), ("z", 1)], SCHEMA)
     assert rows(conflicting_keys(target, source, ["k"]), "k", "source_rows") == [("a", 2)]
+
+
+def test_one_much_repeated_key(spark):
+    """Rows of a repeated key are spread: no task of the merge reads most of them."""
+    target = spark.createDataFrame([("a", 1)], SCHEMA)
+    source = spark.range(200_000).selectExpr("if(id % 3 = 0, 'hot', concat('k', id)) as k", "cast(id as int) as v")
+    out = merge_into(target, source, ["k"], [WhenMatched({"v": s("v")})], Insert())
+    found = out.groupBy("action", (F.col("k") == "hot").alias("hot")).count().collect()
+    assert {(row.action, row.hot): row["count"] for row in found} == {("unchanged", False): 1, ("inserted", True): 66_667, ("inserted", False): 133_333}
+    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_updates_inserts_and_repeated_rows_together(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], SCHEMA)
+    source = spark.createDataFrame([("a", 10), ("n", 1), ("n", 1), ("n", 2), (None, 5), (None, 5), ("o", -1), ("o", -1), ("p", -1)], SCHEMA)
+    out = merge_into(target, source, ["k"], [WhenMatched({"v": s("v")})], Insert(condition=s("v") > 0))
+    expected = [("a", 10, "updated"), ("b", 2, "unchanged"), (None, 3, "unchanged"), *[("n", v, "inserted") for v in (1, 1, 2)], *[(None, 5, "inserted")] * 2]
+    assert sorted(repr(tuple(row)) for row in out.select("k", "v", "action").collect()) == sorted(map(repr, expected))

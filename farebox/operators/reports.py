@@ -231,30 +231,17 @@ def lookup_service_health(responses: DataFrame) -> DataFrame:
 def unresolved_zip_rides(dim_zipcode: DataFrame, fact: DataFrame) -> DataFrame:
     """ZIPs with city key 0 and how many rides start or end in each.
 
-    Rides are pre-aggregated per ZIP key on each side before the join, so the
-    busiest ZIP never meets the dimension as millions of rows.
+    Rides are counted per pair of ZIPs first, so the join sees one row per ZIP.
     """
     unknown = dim_zipcode.where(F.col("city_key") == 0).select("zipcode", "zipcode_key")
-    keys = unknown.select("zipcode_key")
-    sides = fact.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("pickup_zipcode_key").alias("k"), F.lit(1).alias("p"), F.lit(0).alias("d")),
-                F.struct(F.col("dropoff_zipcode_key").alias("k"), F.lit(0).alias("p"), F.lit(1).alias("d")),
-            )
-        ).alias("s")
-    ).select("s.*")
-    counts = (
-        sides.join(F.broadcast(keys), sides["k"] == keys["zipcode_key"], "left_semi")
-        .groupBy("k")
-        .agg(F.sum("p").cast("bigint").alias("pickup_rides"), F.sum("d").cast("bigint").alias("dropoff_rides"))
-    )
-    joined = unknown.join(counts, unknown["zipcode_key"] == counts["k"], "left")
-    return joined.select(
-        "zipcode",
-        F.coalesce(F.col("pickup_rides"), F.lit(0).cast("bigint")).alias("pickup_rides"),
-        F.coalesce(F.col("dropoff_rides"), F.lit(0).cast("bigint")).alias("dropoff_rides"),
-    )
+    routes = fact.groupBy("pickup_zipcode_key", "dropoff_zipcode_key").agg(F.count(F.lit(1)).alias("n"))
+    ends = [
+        F.struct(F.col(f"{end}_zipcode_key").alias("key"), *[F.when(F.lit(end == side), F.col("n")).alias(side) for side in ("pickup", "dropoff")])
+        for end in ("pickup", "dropoff")
+    ]
+    counts = routes.select(F.inline(F.array(*ends))).groupBy("key").agg(F.sum("pickup").alias("pickup"), F.sum("dropoff").alias("dropoff"))
+    rides = [F.coalesce(side, F.lit(0)).cast("bigint").alias(f"{side}_rides") for side in ("pickup", "dropoff")]
+    return unknown.join(counts, unknown["zipcode_key"] == counts["key"], "left").select("zipcode", *rides)
 
 
 def null_zip_rides(fact: DataFrame, null_key: int = 42) -> DataFrame:

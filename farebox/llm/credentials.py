@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.spans import find_spans, labelled, listed, without_overlaps
+from farebox.llm.spans import find_spans, labelled, listed, near, without_overlaps
 
 # A name that announces a secret, and the value it is given.
 ASSIGN = r"""(?:(?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
@@ -23,11 +23,6 @@ ENDPOINT = r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]{1,15}+://[^\s"'<>]++"""
 MATERIAL = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 
 
-def _near(spans: Column, parts: Column, scope: int) -> Column:
-    """The spans with at least one of the parts within ``scope`` characters."""
-    return F.filter(spans, lambda x: F.exists(parts, lambda y: (y["start"] < x["end"] + scope) & (x["start"] < y["end"] + scope)))
-
-
 def find_credentials(documents: DataFrame, scope: int = 300) -> DataFrame:
     """Secrets of every text: doc_id, n_assign, n_access, n_hex, base_sha256, spans.
 
@@ -49,9 +44,9 @@ def find_credentials(documents: DataFrame, scope: int = 300) -> DataFrame:
     secrets, holders = F.concat(secrets, "material"), F.concat("account", "access")
     rows = rows.select(
         "doc_id", "assign", "access", "hex",
-        _near(F.col("account"), secrets, scope).alias("account"),
-        _near(_near(F.col("endpoint"), secrets, scope), holders, scope).alias("endpoint"),
-        _near(F.col("material"), F.concat(holders, "endpoint"), scope).alias("material"),
+        near(F.col("account"), secrets, scope).alias("account"),
+        near(near(F.col("endpoint"), secrets, scope), holders, scope).alias("endpoint"),
+        near(F.col("material"), F.concat(holders, "endpoint"), scope).alias("material"),
     )
     kinds = ["assign", "access", "hex", "account", "endpoint", "material"]
     every = [labelled(F.col(kind), kind, order) for order, kind in enumerate(kinds)]

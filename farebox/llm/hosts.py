@@ -65,8 +65,10 @@ def article_text(html: Column) -> Column:
     """Text of a page's article without its heading; of the whole page if it marks no article."""
     article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)(?:</article\b|\z)", 1)
     shown = let(article, lambda article: F.when(article == "", html).otherwise(article))
-    hidden = r"(?is)<!--.*?-->|<(h1|head|script|style)\b[^>]*>.*?</\1\s*>"
-    return _without_references(F.regexp_replace(F.regexp_replace(shown, hidden, " "), r"<[!/?A-Za-z][^>]*>", " "))
+    # Each search ends at the next tag of the same kind, and what is never closed ends
+    # with the text, so that no text is searched again from every tag in it.
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(h1|head|script|style)\b[^>]*+>[^<]*+(?:<(?!/?\1\b)[^<]*+)*+</\1\s*>"
+    return _without_references(F.regexp_replace(F.regexp_replace(shown, hidden, " "), r"<[!/?A-Za-z][^>]*+(?:>|\z)", " "))
 
 
 def _without_references(text: Column) -> Column:
@@ -115,9 +117,12 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """Posterior share of good pages of every host: host, n, good, share, low, high.
 
     ``outcomes`` has host and good (1, 0, or null if not labelled), one row per
-    page. low and high bound the share with ``z`` standard deviations.
+    page, or per group of ``pages`` if it has that column. low and high bound the
+    share with ``z`` standard deviations.
     """
-    counts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+    pages = F.col("pages") if "pages" in outcomes.columns else F.lit(1)
+    labelled = F.sum(F.when(F.col("good").isNotNull(), pages))
+    counts = outcomes.groupBy("host").agg(F.coalesce(labelled, F.lit(0)).alias("n"), F.coalesce(F.sum(F.col("good") * pages), F.lit(0)).alias("good"))
     # Each level reads the counts again, so they are kept.
     counts = stored(counts, "host-labels")
     hosts = counts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
@@ -152,8 +157,9 @@ def judge_urls(
     good = F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good")
     texts = documents.where("text IS NOT NULL").select("doc_id", text_key(F.col("text")).alias("key"))
     outcomes = texts.join(labels.select("doc_id", "quality", "toxic"), "doc_id").groupBy("key").agg(good)
-    shown = pages.select(place[0], text_key(article_text(F.col("html"))).alias("key"))
-    hosts = host_reputation(shown.join(outcomes, "key", "left").select("host", "good"))
+    # A much copied article counts once per host before it meets its labels.
+    shown = pages.select(place[0], text_key(article_text(F.col("html"))).alias("key")).groupBy("host", "key").agg(F.count("*").alias("pages"))
+    hosts = host_reputation(shown.join(outcomes, "key", "left").select("host", "good", "pages"))
     blocked = hosts.where(F.col("high") < least).select("host", F.lit("block").alias("reputation"))
     found = longest_rule(F.col("host"), F.col("path"), RULES if rules is None else rules)
     judged = urls.withColumn("found", found).join(blocked, "host", "left")

@@ -17,8 +17,12 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.spans import find_spans, labelled, let, listed, none, without_overlaps
+from farebox.llm.spans import blocks, find_spans, labelled, let, listed, none, running, without_overlaps
 
+# Finding a place in a text takes time in proportion to its distance from the start, so
+# long texts are looked up in parts of so many characters.
+PART = 2000
+CANDIDATES = "array<struct<start:int,end:int,kind:string,format:boolean,gazetteer:boolean,context:boolean,spaced:boolean>>"
 KINDS = ["email", "ip", "card", "phone"]
 
 # A match starts where its run of characters does, or where the last match ended.
@@ -79,15 +83,22 @@ def with_candidates(documents: DataFrame, text: str, found: str) -> DataFrame:
     numbers = F.filter(find_spans(source, CARD), lambda x: F.length(_digits(x["value"])).between(16, 19))
 
     def judged(spans: Column, kind: str, passed: bool) -> Column:
-        def features(x: Column) -> Column:
-            around = F.substring(source, F.greatest(F.lit(1), x["start"] - 39), F.least(F.lit(40), x["start"]))
+        def features(x: Column, parts: Column) -> Column:
+            # The 40 characters before the span, from the part of the text where it starts.
+            start = x["start"] % PART
+            before = F.get(parts, F.floor(x["start"] / PART).cast("int"))
+            around = F.substring(before, F.when(x["start"] < PART, F.greatest(start - 39, F.lit(1))).otherwise(start + 1), F.least(F.lit(40), x["start"]))
             return F.struct(
                 x["start"].alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(passed).alias("format"),
                 F.rlike(x["value"], F.lit(KNOWN[kind])).alias("gazetteer"), F.rlike(around, F.lit(CONTEXT[kind])).alias("context"),
                 F.rlike(x["value"], F.lit(r"[\x20()-]")).alias("spaced"),
             )
 
-        return F.transform(spans, features)
+        firsts = F.sequence(F.lit(0), F.length(source), F.lit(PART))
+        parts = F.transform(firsts, lambda first: F.substring(source, F.greatest(first - 39, F.lit(1)), F.when(first > 0, PART + 40).otherwise(PART)))
+        return F.when(F.size(spans) > 0, let(parts, lambda parts: F.transform(spans, lambda x: features(x, parts)))).otherwise(
+            F.array().cast(CANDIDATES)
+        )
 
     def split(numbers: Column) -> Column:
         valid = F.filter(numbers, lambda x: let(_digits(x["value"]), _luhn))
@@ -228,17 +239,31 @@ def find_personal_data(documents: DataFrame, accepted: set[tuple] | None = None)
 
 
 def redact(text: Column, found: Column, accepted: set[tuple]) -> Column:
-    """The text with each finding replaced by its kind in brackets."""
+    """The text with each finding replaced by its kind in brackets.
 
-    def add(state: Column, x: Column) -> Column:
-        end = F.greatest(state["at"], x["end"])
-        piece = F.concat(F.substring(text, state["at"] + 1, x["start"] - state["at"]), F.lit("["), x["kind"], F.lit("]"))
-        pieces = F.when(x["start"] >= state["at"], F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"])
-        return F.struct(end.alias("at"), pieces.alias("pieces"))
+    Of findings that overlap, the first counts and the others only lengthen it.
+    """
+
+    def replaced(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda x: x["end"]), 0, lambda a, b: F.greatest(a, b))
+        before = F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(spans))
+        placed = F.zip_with(spans, before, lambda x, done: F.struct(done.alias("done"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
+
+        def block(spans: Column) -> Column:
+            # Places are looked up in the text of the block alone.
+            first, last = F.get(spans, F.lit(0))["done"], F.array_max(F.transform(spans, lambda x: F.greatest(x["start"], x["done"])))
+
+            def pieces(part: Column) -> Column:
+                def piece(x: Column) -> Column:
+                    kept = F.substring(part, x["done"] - first + 1, x["start"] - x["done"])
+                    return F.when(x["start"] >= x["done"], F.concat(kept, F.lit("["), x["kind"], F.lit("]"))).otherwise("")
+
+                return F.array_join(F.transform(spans, piece), "")
+
+            return let(F.substring(text, first + 1, last - first), pieces)
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+        rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks(placed), block), ""), rest)
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
     spans = F.array_sort(_all_spans(found, accepted))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, first, add, finish)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(spans, replaced)).otherwise(text)

@@ -69,7 +69,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: ids must fit two bytes")
-        self.tokenizer.encode_special_tokens = True
+        # Texts with a special token's own text, which stands for that token, are encoded whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self._encode, most_words, " ", _Words(self._encode, most_words // 4, ""))
         # How the vocabulary spells the space and each letter.
         letters = filter(_WORD.fullmatch, map(chr, range(ord("ɏ") + 1)))
@@ -85,6 +86,8 @@ class Encoder:
         """Ids of the text as little-endian 16-bit integers; null counts as empty."""
         if not text:
             return b""
+        if any(special in text for special in self.special):
+            return self._encode(text)
         first, *rest = text.split(" ")
         try:
             return self._encode(first) + b"".join(map(self.words.__getitem__, rest))

@@ -11,8 +11,10 @@ from farebox.functions.keys import (
     event_time,
     fare_decimal,
     micros_literal,
+    packed_key,
     ride_key,
     sentinel_ts,
+    unpacked_key,
     zip_text,
     zipcode_key,
 )
@@ -31,10 +33,12 @@ __all__ = [
     "fare_decimal",
     "lookup_fields",
     "micros_literal",
+    "packed_key",
     "ride_key",
     "sentinel_ts",
     "strip_white_space",
     "trip_duration_seconds",
+    "unpacked_key",
     "zip_text",
     "zipcode_key",
 ]

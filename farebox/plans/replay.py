@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import LOOKBACK, SENTINEL_MICROS, micros_literal
 from farebox.operators.dimensions import date_rows, merge_dates, merge_zipcodes, zip_universe, zipcode_rows
-from farebox.operators.facts import keyed_rides
+from farebox.operators.facts import RIDE_COLUMNS
 from farebox.operators.marts import small_side
 from farebox.operators.trips import Watermark, advance_watermark, after_cutoff, normalize_trips
 from farebox.plans.load import profile_slice, seed_tables, upsert_rides
@@ -126,7 +126,7 @@ def _slice_sizes(rows: DataFrame, runs: int) -> list[int]:
 
 def _new_rides(rows: DataFrame) -> dict[int, int]:
     """Rides by the run that loads them first."""
-    first = keyed_rides(rows.where("taken"), ("day",)).groupBy("ride_key").agg(F.min("day").alias("day"))
+    first = rows.where("taken and not raw_fare_missing").groupBy(*RIDE_COLUMNS).agg(F.min("day").alias("day"))
     return dict(first.where("day >= 0").groupBy("day").count().collect())
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from farebox import schemas
 from farebox.functions import packed_key, unpacked_key
-from farebox.operators.layout import TASK_ROWS, tasks_for
+from farebox.operators.layout import TASK_ROWS, cluster_table, clustered_rides, tasks_for
 from farebox.operators.quality import check_unique
 from farebox.plans.load import run_incremental_load
 from farebox.plans.runs import scratch_warehouse
 from farebox.session import joins_in_place
 from farebox.sources.dated import DatedTable
-from farebox.sources.warehouse import FACT
+from farebox.sources.warehouse import FACT, FACT_PARTITION
 
 START = datetime(2025, 3, 10, 8, tzinfo=timezone.utc)
 
@@ -79,3 +79,18 @@ def test_unique_test_moves_packed_keys(spark):
     rows = spark.createDataFrame([("0f" * 32,), ("0f" * 32,), ("a",), ("A",)], "k string")
     assert check_unique(rows, "m", "k").first().failures == 1
     assert "unhex" in plan(check_unique(rows, "m", "k")).rpartition("Exchange ")[2]
+
+
+def test_clustering_leaves_keys_that_can_be_made_again_where_they_are(spark, written):
+    wh = scratch_warehouse(spark)
+    run_incremental_load(wh, trips(spark, *range(50)), maintain=False)
+    stored = wh.table(FACT)
+    # Made-up keys that do not follow from their rides, as another system may have stored them.
+    odd = F.when(F.minute("pickup_ts") == 3, "x").when(F.minute("pickup_ts") == 4, F.lit(None)).otherwise(F.col("ride_key"))
+    cluster_table(wh, FACT)
+    assert sorted(wh.table(FACT).collect()) == sorted(stored.collect())
+    rides = stored.withColumn("ride_key", odd)
+    for zips in (wh.table("dim_zipcode"), wh.table("dim_zipcode").limit(0)):
+        found = clustered_rides(rides, zips, 50).drop(FACT_PARTITION)
+        assert found.exceptAll(rides).isEmpty() and rides.exceptAll(found).isEmpty()
+    assert "sha2" in written[1].partition("Exchange rangepartitioning")[0]

@@ -81,6 +81,17 @@ def test_unique_test_moves_packed_keys(spark):
     assert "unhex" in plan(check_unique(rows, "m", "k")).rpartition("Exchange ")[2]
 
 
+def test_unique_test_compares_keys_only_if_a_hash_repeats(spark):
+    def repeated(*keys):
+        tested = check_unique(spark.createDataFrame([(key,) for key in keys], "k string"), "m", "k")
+        assert "xxhash64" in plan(tested)
+        return tested.first().failures
+
+    assert repeated("0f" * 32, "f0" * 32, "a", None, None) == 0
+    assert repeated("0f" * 32, "0f" * 32, "a", "a", "a", "A", None, None) == 2
+    assert repeated(None) == 0
+
+
 def test_clustering_leaves_keys_that_can_be_made_again_where_they_are(spark, written):
     wh = scratch_warehouse(spark)
     run_incremental_load(wh, trips(spark, *range(50)), maintain=False)

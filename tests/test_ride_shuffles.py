@@ -10,6 +10,7 @@ from farebox import schemas
 from farebox.functions import packed_key, unpacked_key
 from farebox.operators.layout import TASK_ROWS, cluster_table, clustered_rides, tasks_for
 from farebox.operators.quality import check_unique
+from farebox.operators.reports import peak_rides_under_way
 from farebox.plans.load import run_incremental_load
 from farebox.plans.runs import scratch_warehouse
 from farebox.session import joins_in_place
@@ -105,3 +106,16 @@ def test_clustering_leaves_keys_that_can_be_made_again_where_they_are(spark, wri
         found = clustered_rides(rides, zips, 50).drop(FACT_PARTITION)
         assert found.exceptAll(rides).isEmpty() and rides.exceptAll(found).isEmpty()
     assert "sha2" in written[1].partition("Exchange rangepartitioning")[0]
+
+
+def test_rides_under_way_are_moved_once_and_whole(spark):
+    # 20 rides a minute apart, each of 9 minutes.
+    rides = [(START + timedelta(minutes=m), START + timedelta(minutes=m + 9), "A", "NY") for m in range(20)]
+    table = spark.createDataFrame(rides, "pickup_ts timestamp, dropoff_ts timestamp, pickup_city string, pickup_state string")
+    found = peak_rides_under_way(table, tasks=[3])
+    above, *below = re.split(r"Exchange ", plan(found))
+    # Starts and ends are told apart after the only shuffle, which has the tasks asked for.
+    assert len(below) == 1 and "step" in above and "step" not in below[0] and found.rdd.getNumPartitions() == 3
+    assert [tuple(row) for row in found.select("rides", "peak_rides", F.unix_micros("peak_at")).collect()] == [
+        (20, 9, int((START + timedelta(minutes=8)).timestamp()) * 1_000_000)
+    ]
